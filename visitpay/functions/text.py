@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from visitpay import schema as S
 
@@ -66,7 +67,7 @@ def fold_text(name: str) -> str:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_name(names: pd.Series) -> pd.Series:
     """Vectorised :func:`fold_text`; nulls stay null."""
     return names.map(lambda v: None if v is None or v != v else fold_text(v))

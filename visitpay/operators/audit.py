@@ -14,11 +14,13 @@ from visitpay import schema as S
 from visitpay.functions.text import sorted_distinct_concat
 from visitpay.operators.lines import is_payable, is_unsent, keys_complete
 
-ZERO = F.lit(0).cast(S.AMOUNT_TYPE)
+
+def _zero() -> F.Column:
+    return F.lit(0).cast(S.AMOUNT_TYPE)
 
 
 def _amount(expr) -> F.Column:
-    return F.coalesce(F.sum(expr), ZERO).cast(S.AMOUNT_TYPE)
+    return F.coalesce(F.sum(expr), _zero()).cast(S.AMOUNT_TYPE)
 
 
 def flag_value_audit(raw_distinct: DataFrame) -> DataFrame:
@@ -177,7 +179,7 @@ def summary_reconciliation(payable: DataFrame, summary: DataFrame,
     detail = F.coalesce(F.col("detail_lines"), F.lit(0)).cast("long")
     summarised = F.coalesce(F.col("summarised_lines"), F.lit(0)).cast("long")
     rejected = F.coalesce(F.col("rejected_lines"), F.lit(0)).cast("long")
-    total = F.coalesce(F.col("summary_total"), ZERO).cast(S.AMOUNT_TYPE)
+    total = F.coalesce(F.col("summary_total"), _zero()).cast(S.AMOUNT_TYPE)
     balanced = ((detail == summarised + rejected) & (total == F.col("amount_due"))
                 & (F.coalesce(F.col("_exact"), F.lit(1)) == 1))
     return joined.select("doctor", detail.alias("detail_lines"),

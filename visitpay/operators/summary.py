@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitpay import schema as S
+from visitpay.functions.money import ratio_half_up
 from visitpay.functions.text import ordered_concat
 from visitpay.operators.lines import keys_complete, paid_lines, position_block
 from visitpay.operators.numbering import (number_globally_by_group, number_lines,
@@ -200,8 +201,7 @@ def study_visit_type_totals(measures: DataFrame) -> DataFrame:
            .agg(F.sum("quantity").cast("long").alias("visits"),
                 F.sum("total").cast(S.AMOUNT_TYPE).alias("amount"),
                 F.countDistinct("fee").alias("fees")))
-    avg = F.round(F.col("amount") / F.col("visits"), 2).cast(S.FEE_TYPE)
-    return agg.withColumn("avg_fee", avg)
+    return agg.withColumn("avg_fee", ratio_half_up(F.col("amount"), F.col("visits")))
 
 
 def top_doctors_by_amount(totals: DataFrame, k: int = 10) -> DataFrame:
