@@ -96,3 +96,22 @@ def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of Parquet tables."""
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir \
         else join_path(data_dir, f"{name}.parquet")
+
+
+def output_root(spark: SparkSession) -> str:
+    """Default home of job outputs: the shared checkpoint folder, else the warehouse.
+
+    Both are locations every executor of the cluster can reach.
+    """
+    root = checkpoint_dir(spark)
+    if root:
+        return root
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return warehouse
+
+
+def job_output(spark: SparkSession, job: str, explicit: str | None = None) -> str:
+    """Output folder of one run of ``job`` (fresh unless the caller names one)."""
+    if explicit:
+        return explicit.rstrip("/")
+    return join_path(output_root(spark), "visitpay", f"{job}-{uuid.uuid4().hex[:12]}")
