@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from visitpay import schema as S
 from visitpay.operators import lines
 from visitpay.plans.payout import run_payout
 from visitpay.sources import tables, workbooks
 
+REGISTRY_ROW_SCHEMA = T.StructType([T.StructField("src_file", T.StringType()),
+                                    T.StructField("src_row", T.LongType())]
+                                   + list(S.REGISTRY_SCHEMA.fields))
+
 
 def workbook_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which uploaded files are damaged, lack a sheet or lack a required header."""
@@ -27,7 +32,7 @@ def ingest_visit_workbooks(spark: SparkSession, data_dir: str,
     """Ingest uploaded workbooks; returns the visit table (quarantine written beside)."""
     out = workbooks.ingest_job_output(spark, out_dir)
     paths = workbooks.ingest(tables.read_workbook_files(spark, data_dir), out)
-    return spark.read.schema(S.RAW_VISIT_SCHEMA).parquet(paths["visits"])
+    return workbooks.read_ingested(spark, paths["visits"], S.RAW_VISIT_SCHEMA)
 
 
 def ingest_doctor_registry(spark: SparkSession, data_dir: str,
@@ -35,8 +40,7 @@ def ingest_doctor_registry(spark: SparkSession, data_dir: str,
     """The registry sheets of every uploaded workbook, tax ids kept as text."""
     out = workbooks.ingest_job_output(spark, out_dir)
     paths = workbooks.ingest(tables.read_workbook_files(spark, data_dir), out)
-    return spark.read.parquet(paths["registry"]).select(
-        "src_file", "src_row", "doctor", "cpf", "company_name", "cnpj")
+    return workbooks.read_ingested(spark, paths["registry"], REGISTRY_ROW_SCHEMA)
 
 
 def workbook_payout_run(spark: SparkSession, data_dir: str, run_date=None,
@@ -44,6 +48,6 @@ def workbook_payout_run(spark: SparkSession, data_dir: str, run_date=None,
     """Uploaded workbooks in, payment archives out; one row per archive member."""
     out = workbooks.ingest_job_output(spark, out_dir)
     paths = workbooks.ingest(tables.read_workbook_files(spark, data_dir), out + "/ingest")
-    raw = spark.read.schema(S.RAW_VISIT_SCHEMA).parquet(paths["visits"])
+    raw = workbooks.read_ingested(spark, paths["visits"], S.RAW_VISIT_SCHEMA)
     payable = lines.filter_payable(lines.type_visit_lines(raw))
     return run_payout(payable, run_date, n_bundles, out + "/payout").members

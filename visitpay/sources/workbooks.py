@@ -167,46 +167,70 @@ def inventory(records: DataFrame) -> DataFrame:
         F.col("bytes").cast("long"))
 
 
-def ingest(files: DataFrame, out_dir: str) -> dict[str, str]:
-    """Decode new workbooks and append their rows to the tables in ``out_dir``.
+INGEST_TABLES = ("visits", "registry", "visit_quarantine", "registry_quarantine",
+                 "problems", "ingested_files")
 
-    Files already listed in ``out_dir/ingested_files`` (same path) are skipped,
-    so a rerun over the same folder adds nothing.  Writes ``visits``,
-    ``registry``, ``visit_quarantine``, ``registry_quarantine``, ``problems``
-    and ``ingested_files``; returns their paths.
+
+def ingest(files: DataFrame, out_dir: str, batch_id: int | None = None) -> dict[str, str]:
+    """Decode new workbooks and add their rows to the tables in ``out_dir``.
+
+    Files whose path an earlier batch already ingested are skipped, so a rerun
+    over the same folder adds nothing.  Every table is partitioned by
+    ``batch``; writing batch ``n`` replaces only partition ``n``, so a batch
+    that is run again after a failure leaves exactly one copy of its rows.
+    Writes ``visits``, ``registry``, ``visit_quarantine``,
+    ``registry_quarantine``, ``problems`` and ``ingested_files``; returns
+    their paths.
     """
     spark = files.sparkSession
-    paths = {name: join_path(out_dir, name) for name in
-             ("records", "visits", "registry", "visit_quarantine", "registry_quarantine",
-              "problems", "ingested_files")}
-    seen = _existing(spark, paths["ingested_files"])
-    new_files = files if seen is None else files.join(seen, "path", "left_anti")
-    batch_dir = join_path(paths["records"], f"batch={_new_batch_id(spark, paths['records'])}")
+    paths = {name: join_path(out_dir, name) for name in ("records", *INGEST_TABLES)}
+    if batch_id is None:
+        batch_id = _next_batch(spark, paths["ingested_files"])
+    seen = _earlier_paths(spark, paths["ingested_files"], batch_id)
+    new_files = files.dropDuplicates(["path"])
+    if seen is not None:
+        new_files = new_files.join(seen, "path", "left_anti")
+    batch_dir = join_path(paths["records"], f"batch={batch_id}")
     decode_records(new_files).write.mode("overwrite").parquet(batch_dir)
-    records = spark.read.parquet(batch_dir)
-    visit_rows(records).write.mode("append").parquet(paths["visits"])
-    registry_rows(records).write.mode("append").parquet(paths["registry"])
-    quarantine(records, S.VISIT_SHEET).write.mode("append").parquet(paths["visit_quarantine"])
-    quarantine(records, S.REGISTRY_SHEET).write.mode("append").parquet(paths["registry_quarantine"])
-    header_problems(records).write.mode("append").parquet(paths["problems"])
-    (records.where(F.col("kind") == "info").select("path", "loaded_at")
-     .write.mode("append").parquet(paths["ingested_files"]))
+    records = spark.read.schema(RECORD_SCHEMA).parquet(batch_dir)
+    outputs = {
+        "visits": visit_rows(records),
+        "registry": registry_rows(records),
+        "visit_quarantine": quarantine(records, S.VISIT_SHEET),
+        "registry_quarantine": quarantine(records, S.REGISTRY_SHEET),
+        "problems": header_problems(records),
+        "ingested_files": records.where(F.col("kind") == "info").select("path", "loaded_at"),
+    }
+    for name, df in outputs.items():
+        (df.withColumn("batch", F.lit(int(batch_id)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(paths[name]))
     return paths
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+def _earlier_paths(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     try:
-        return spark.read.parquet(path).select("path").distinct()
+        done = spark.read.parquet(path)
     except Exception:
         return None
+    return done.where(F.col("batch") < batch_id).select("path").distinct()
+
+
+def _next_batch(spark: SparkSession, path: str) -> int:
+    try:
+        row = spark.read.parquet(path).agg(F.max("batch").alias("b")).first()
+    except Exception:
+        return 0
+    return 0 if row is None or row["b"] is None else int(row["b"]) + 1
 
 
-def _new_batch_id(spark: SparkSession, records_path: str) -> int:
+def read_ingested(spark: SparkSession, path: str, schema) -> DataFrame:
+    """An ingestion table without its batch column (empty when none was written)."""
     try:
-        batches = spark.read.parquet(records_path).select("batch").distinct().count()
+        df = spark.read.parquet(path)
     except Exception:
-        batches = 0
-    return batches
+        return spark.createDataFrame([], schema)
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def ingest_job_output(spark: SparkSession, out_dir: str | None) -> str:
