@@ -29,7 +29,23 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
     ``distinct`` aggregates partially before its shuffle, so a row copied many
     times collapses on the map side.
     """
-    return raw.select(*S.RAW_VISIT_COLUMNS).distinct()
+    return spread_over_cores(raw.select(*S.RAW_VISIT_COLUMNS)).distinct()
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer splits than the cluster has cores.
+
+    A table stored as a few large row groups is read by a few tasks, which
+    would then do all of the map-side work alone.  Spreading such an input
+    evenly first keeps every core busy; a large input already arrives in
+    many splits and is left as it is, so it is never shuffled twice.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def type_lines(raw: DataFrame) -> DataFrame:
@@ -77,13 +93,18 @@ def reject_reason() -> Column:
 
 
 def filter_payable(typed: DataFrame) -> DataFrame:
-    """Lines confirmed and not yet sent for payment."""
-    return typed.where(is_payable())
+    """Lines confirmed and not yet sent for payment.
+
+    Written as plain equalities (a null flag fails them in a filter) so that
+    Parquet scans receive them as pushed filters and skip row groups.
+    """
+    return typed.where((F.col("sent") == F.lit(S.NOT_SENT))
+                       & (F.col("confirmed") == F.lit(S.CONFIRMED)))
 
 
 def filter_unsent(typed: DataFrame) -> DataFrame:
     """Lines not yet sent for payment, confirmed or not."""
-    return typed.where(is_unsent())
+    return typed.where(F.col("sent") == F.lit(S.NOT_SENT))
 
 
 def paid_lines(payable: DataFrame) -> DataFrame:

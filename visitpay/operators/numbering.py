@@ -52,7 +52,8 @@ def number_globally_by_group(df: DataFrame, group_col: str, order_cols: list[str
     group) pass through a single window partition.
     """
     within = number_within(df, [group_col], order_cols, "_r")
-    counts = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
+    # Counted from the numbered rows, which are already partitioned by group.
+    counts = within.groupBy(group_col).agg(F.max("_r").alias("_n"))
     before = Window.orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(group_col,
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

@@ -109,26 +109,28 @@ SUMMARY_WITH_TOTAL_COLUMNS = ["doctor", "row_in_doctor", "is_total", "site", "st
 
 
 def summary_with_total(summary: DataFrame, totals: DataFrame) -> DataFrame:
-    """Summary rows plus a ``Total a pagar:`` row closing each doctor's block."""
-    rows = number_within(summary, ["doctor"], ["seq"], "row_in_doctor")
-    lines = rows.select("doctor", "row_in_doctor", F.lit(False).alias("is_total"),
-                        "site", "study", "month", "visit_type", "fee", "quantity",
-                        "total", "visits", "participants",
-                        F.lit(None).cast("string").alias("label"))
-    counts = summary.groupBy("doctor").agg(F.count(F.lit(1)).alias("_n"))
-    footer = (totals.join(counts, "doctor", "left")
-              .select("doctor",
-                      (F.coalesce(F.col("_n"), F.lit(0)) + 1).cast("long").alias("row_in_doctor"),
-                      F.lit(True).alias("is_total"),
-                      *[F.lit(None).cast("string").alias(c)
-                        for c in ("site", "study", "month", "visit_type")],
-                      F.lit(None).cast(S.FEE_TYPE).alias("fee"),
-                      F.lit(None).cast("long").alias("quantity"),
-                      F.col("amount_due").alias("total"),
-                      F.lit(None).cast("string").alias("visits"),
-                      F.lit(None).cast("string").alias("participants"),
-                      F.lit(S.TOTAL_LABEL).alias("label")))
-    return lines.unionByName(footer).select(*SUMMARY_WITH_TOTAL_COLUMNS)
+    """Summary rows plus a ``Total a pagar:`` row closing each doctor's block.
+
+    The total rows are numbered together with the summary rows (they sort
+    last within their doctor), so no separate count of summary rows is needed.
+    """
+    lines = summary.select("doctor", F.lit(False).alias("is_total"),
+                           "site", "study", "month", "visit_type", "fee", "quantity",
+                           "total", "visits", "participants",
+                           F.lit(None).cast("string").alias("label"), "seq")
+    footer = totals.select("doctor", F.lit(True).alias("is_total"),
+                           *[F.lit(None).cast("string").alias(c)
+                             for c in ("site", "study", "month", "visit_type")],
+                           F.lit(None).cast(S.FEE_TYPE).alias("fee"),
+                           F.lit(None).cast("long").alias("quantity"),
+                           F.col("amount_due").alias("total"),
+                           F.lit(None).cast("string").alias("visits"),
+                           F.lit(None).cast("string").alias("participants"),
+                           F.lit(S.TOTAL_LABEL).alias("label"),
+                           F.lit(None).cast("long").alias("seq"))
+    numbered = number_within(lines.unionByName(footer), ["doctor"],
+                             ["is_total", "seq"], "row_in_doctor")
+    return numbered.select(*SUMMARY_WITH_TOTAL_COLUMNS)
 
 
 MERGE_COLUMNS = ["A", "B", "C", "D", "E"]
