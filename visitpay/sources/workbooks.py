@@ -6,8 +6,8 @@ found (damaged file, missing sheet, missing header) and one info record per
 file.  The readers below split that stream; ingestion writes it as tables so
 later steps read Parquet instead of decoding again.
 
-Files are spread over tasks by a hash of their path; a single workbook is
-decoded by one task, streaming its rows out in batches.
+A single workbook is decoded by one task, streaming its rows out in batches;
+files are decoded in parallel across tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from visitpay import schema as S
+from visitpay.operators.lines import spread_over_cores
 from visitpay.session import job_output, join_path
 from visitpay.sources.xlsx_reader import DamagedWorkbook, Workbook, read_sheet_table
 
@@ -76,10 +77,15 @@ def _decode_file(path, loaded_at, length, content) -> typing.Iterator[dict]:
 
 
 def decode_records(files: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Decode ``path, modificationTime, length, content`` rows into records."""
-    spark = files.sparkSession
-    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
+    """Decode ``path, modificationTime, length, content`` rows into records.
+
+    A listing that arrives in fewer splits than there are cores (a small
+    table of files) is spread over the cores first; a folder read with
+    ``binaryFile`` already comes in many splits and is decoded where it is.
+    """
     arrow_schema = to_arrow_schema(RECORD_SCHEMA)
+    listing = files.select("path", "modificationTime", "length", "content")
+    listing = listing.repartition(partitions, "path") if partitions else spread_over_cores(listing)
 
     def decode(batches: typing.Iterator[pa.RecordBatch]) -> typing.Iterator[pa.RecordBatch]:
         out = []
@@ -95,9 +101,7 @@ def decode_records(files: DataFrame, partitions: int | None = None) -> DataFrame
         if out:
             yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
-    return (files.select("path", "modificationTime", "length", "content")
-            .repartition(n, "path")
-            .mapInArrow(decode, RECORD_SCHEMA))
+    return listing.mapInArrow(decode, RECORD_SCHEMA)
 
 
 def _damaged(records: DataFrame) -> DataFrame:
