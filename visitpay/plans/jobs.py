@@ -41,6 +41,18 @@ def filter_unsent(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.filter_unsent(typed_lines(spark, data_dir))
 
 
+def project_payment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payable lines reduced to the columns a statement shows, with their position."""
+    return payable_lines(spark, data_dir).select(
+        "src_file", "src_row", "doctor", "site", "study", "visit_type", "month",
+        "participant_id", "visit_desc", "fee")
+
+
+def paid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payable lines with all six summary keys present: exactly the lines paid."""
+    return lines.paid_lines(payable_lines(spark, data_dir))
+
+
 def visit_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payable lines that cannot be paid, with the first missing key as reason."""
     return lines.visit_rejects(payable_lines(spark, data_dir))

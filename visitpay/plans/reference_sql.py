@@ -91,6 +91,13 @@ FILTER_PAYABLE_SQL = _with(_TYPED_CTE) + "\nSELECT * FROM payable"
 
 FILTER_UNSENT_SQL = _with(_TYPED_CTE) + "\nSELECT * FROM typed WHERE sent = 'NAO'"
 
+PROJECT_PAYMENT_LINES_SQL = _with(_TYPED_CTE) + """
+SELECT src_file, src_row, doctor, site, study, visit_type, month, participant_id,
+       visit_desc, fee
+FROM payable"""
+
+PAID_LINES_SQL = _with(_TYPED_CTE) + "\nSELECT * FROM paid"
+
 VISIT_REJECTS_SQL = _with(_TYPED_CTE) + """
 SELECT src_file, src_row,
        CASE WHEN doctor IS NULL THEN 'doctor' WHEN site IS NULL THEN 'site'
@@ -446,6 +453,8 @@ REFERENCE_SQL = {
     "filter_payable": FILTER_PAYABLE_SQL,
     "filter_unsent": FILTER_UNSENT_SQL,
     "visit_rejects": VISIT_REJECTS_SQL,
+    "project_payment_lines": PROJECT_PAYMENT_LINES_SQL,
+    "paid_lines": PAID_LINES_SQL,
     "parse_service_date": PARSE_SERVICE_DATE_SQL,
     "parse_fee": PARSE_FEE_SQL,
     "payment_summary": PAYMENT_SUMMARY_SQL,
