@@ -49,8 +49,9 @@ class PayoutResult:
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet and continue from the written table."""
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def run_payout(payable: DataFrame, run_date=None, n_bundles: int = 1,

@@ -15,8 +15,9 @@ from visitpay.session import table_path
 
 
 def _read(spark: SparkSession, path: str, struct) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in struct.fields])
+    # Reading with the declared schema skips schema inference (a job of its
+    # own) and prunes to the declared columns.
+    return spark.read.schema(struct).parquet(path)
 
 
 def read_visits(spark: SparkSession, data_dir: str) -> DataFrame:
