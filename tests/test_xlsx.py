@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from visitpay import schema as S
-from visitpay.sinks.statements import statement_cells_of
+from visitpay.sinks.statements import render_row, statement_cells_of
 from visitpay.sinks.xlsx_writer import Amount, SheetSpec, WorkbookWriter
 from visitpay.sources.xlsx_reader import DamagedWorkbook, Workbook, read_sheet_table
 
@@ -112,15 +112,15 @@ def _render(rows):
 
 def test_round_trip_statement():
     # Invented statement rows with characters that need escaping.
-    header = {"_kind": 0, "_n": 0, "doctor": "Ana <&> Souza", "amount_due": Decimal("692.00"),
-              "file_name": "x.xlsx"}
+    header = render_row(0, doctor="Ana <&> Souza", amount_due="692.00", file_name="x.xlsx")
+
     def summary_row(n, month, fee, q):
-        return {"_kind": 1, "_n": n, "doctor": "Ana <&> Souza", "site": "Sul", "study": "E",
-                "month": month, "visit_type": "Consulta", "fee": Decimal(fee), "quantity": q,
-                "total": Decimal(fee) * q, "visits": "V1,  \"x\"", "participants": "P-01"}
-    detail = {"_kind": 2, "_n": 1, "doctor": "Ana <&> Souza", "src_row": 7, "site": "Sul",
-              "study": "E", "visit_type": "Consulta", "month": "2023-03", "participant_id": "007",
-              "visit_desc": "V1\x01", "fee": Decimal("150.50")}
+        return render_row(1, n, doctor="Ana <&> Souza", site="Sul", study="E", month=month,
+                          visit_type="Consulta", fee=fee, quantity=q,
+                          total=str(Decimal(fee) * q), visits='V1,  "x"', participants="P-01")
+    detail = render_row(2, 1, doctor="Ana <&> Souza", src_row=7, site="Sul", study="E",
+                        visit_type="Consulta", month="2023-03", participant_id="007",
+                        visit_desc="V1\x01", fee="150.50")
     rows = [header, summary_row(1, "2023-03", "90.00", 1), summary_row(2, "2023-03", "150.50", 3),
             summary_row(3, "2023-04", "150.50", 1), detail]
     content = _render(rows)
