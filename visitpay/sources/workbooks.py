@@ -47,10 +47,6 @@ def _decode_file(path, loaded_at, length, content) -> typing.Iterator[dict]:
         bad = wb._zip.testzip()
         if bad is not None:
             raise DamagedWorkbook(f"bad CRC in {bad}")
-    except DamagedWorkbook:
-        yield {**base, "kind": "problem", "problem": "damaged"}
-        yield {**base, "kind": "info", "readable": False, "bytes": length}
-        return
     except Exception:
         yield {**base, "kind": "problem", "problem": "damaged"}
         yield {**base, "kind": "info", "readable": False, "bytes": length}
@@ -71,7 +67,9 @@ def _decode_file(path, loaded_at, length, content) -> typing.Iterator[dict]:
                 continue
             for number, cells in rows:
                 yield {**base, "kind": kind, "src_row": number - 2, **cells}
-        except DamagedWorkbook:
+        except Exception:
+            # Any decoding failure marks the whole file damaged; rows already
+            # emitted for it are dropped downstream.
             yield {**base, "kind": "problem", "problem": "damaged"}
             return
 

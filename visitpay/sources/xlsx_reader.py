@@ -43,8 +43,17 @@ def column_index(letters: str) -> int:
 
 
 def number_text(raw: str) -> str:
-    """Shortest plain decimal text of a stored number: ``451``, ``150.5``."""
-    value = Decimal(repr(float(raw)))
+    """Shortest plain decimal text of a stored number: ``451``, ``150.5``.
+
+    Text that is not a finite number is returned as stored.
+    """
+    try:
+        number = float(raw)
+    except ValueError:
+        return raw
+    if number != number or number in (float("inf"), float("-inf")):
+        return raw
+    value = Decimal(repr(number))
     if value == value.to_integral_value():
         return format(value.quantize(Decimal(1)), "f")
     return format(value.normalize(), "f")
