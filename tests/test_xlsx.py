@@ -143,3 +143,21 @@ def test_round_trip_statement():
         assert f'<mergeCell ref="{ref}"/>' in sheet1
     assert '<col min="1" max="1" width="50" customWidth="1"/>' in sheet1
     assert "V1_x0001_" in sheet2
+
+
+def test_character_escapes_round_trip():
+    # Invented cell texts: a control character, a carriage return and literal escape text.
+    texts = ["a\x01b", "line\r\nnext", "_x0041_ stays", "<&>", " padded "]
+    buf = io.BytesIO()
+    writer = WorkbookWriter(buf)
+    writer.start_sheet(SheetSpec("s", []))
+    writer.write_row(1, texts)
+    writer.close()
+    (number, cells), = list(Workbook(buf.getvalue()).rows("s"))
+    assert [cells[i] for i in range(len(texts))] == texts
+
+
+def test_excel_style_escapes_are_decoded():
+    body = '<row r="1"><c r="A1" t="inlineStr"><is><t>a_x000D_b_x005F_x0041_</t></is></c></row>'
+    wb = Workbook(_book({"s": body}, SHARED))
+    assert dict(wb.rows("s"))[1][0] == "a\rb_x0041_"

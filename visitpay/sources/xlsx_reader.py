@@ -78,6 +78,16 @@ def serial_date(serial: float, date1904: bool) -> str:
     return (base + dt.timedelta(days=days)).isoformat()
 
 
+_ESCAPED_CHAR = re.compile(r"_x([0-9A-Fa-f]{4})_")
+
+
+def _unescape(text: str) -> str:
+    """Decode the ``_xHHHH_`` character escapes spreadsheet files use."""
+    if "_x" not in text:
+        return text
+    return _ESCAPED_CHAR.sub(lambda m: chr(int(m.group(1), 16)), text)
+
+
 def _text_of(elem) -> str:
     """Text of a string item: plain ``<t>`` or rich-text runs, phonetics skipped."""
     parts = []
@@ -89,7 +99,7 @@ def _text_of(elem) -> str:
             for sub in child:
                 if _local(sub.tag) == "t":
                     parts.append(sub.text or "")
-    return "".join(parts)
+    return _unescape("".join(parts))
 
 
 class Workbook:
