@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitpay.operators import audit, flags, lines, registry, summary
+from visitpay.session import job_output, join_path
 from visitpay.sources import tables
 
 
@@ -24,6 +25,19 @@ def payable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.filter_payable(typed_lines(spark, data_dir))
 
 
+def stored_payable_lines(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Payable lines written once as Parquet for a job that reads them several times.
+
+    Reports that combine several aggregates of the payable lines would
+    otherwise type and de-duplicate the whole visit table once per branch;
+    the table is written to the job's folder under the shared output root.
+    """
+    payable = payable_lines(spark, data_dir)
+    path = join_path(job_output(spark, job), "payable")
+    payable.write.mode("overwrite").parquet(path)
+    return spark.read.schema(payable.schema).parquet(path)
+
+
 # Typing and filtering -------------------------------------------------------
 
 def type_visit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +102,10 @@ def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_payment_summary(spark: SparkSession, data_dir: str,
                           month: str | None = None) -> DataFrame:
     """The payment summary of one service month (default: the latest month paid)."""
-    payable = payable_lines(spark, data_dir)
     if month is None:
+        payable = stored_payable_lines(spark, data_dir, "month-summary")
         return summary.month_payment_summary(payable, latest_paid_month(payable))
+    payable = payable_lines(spark, data_dir)
     return summary.month_payment_summary(payable, F.lit(month))
 
 
@@ -116,7 +131,7 @@ def payable_detail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary rows with a closing total row per doctor."""
-    payable = payable_lines(spark, data_dir)
+    payable = stored_payable_lines(spark, data_dir, "summary-with-total")
     return summary.summary_with_total(summary.payment_summary(payable),
                                       summary.doctor_totals(payable))
 
@@ -154,12 +169,13 @@ def study_visit_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_doctors_by_amount(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The doctors owed the most in this payout."""
-    return summary.top_doctors_by_amount(doctor_totals(spark, data_dir), k)
+    payable = stored_payable_lines(spark, data_dir, "top-doctors")
+    return summary.top_doctors_by_amount(summary.doctor_totals(payable), k)
 
 
 def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per doctor proof that every payable line is paid or rejected."""
-    payable = payable_lines(spark, data_dir)
+    payable = stored_payable_lines(spark, data_dir, "reconciliation")
     return audit.summary_reconciliation(payable, summary.summary_measures(payable),
                                         summary.doctor_totals(payable))
 
@@ -247,7 +263,7 @@ def join_doctor_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unregistered_payees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doctors to be paid who are absent from the registry."""
-    payable = payable_lines(spark, data_dir)
+    payable = stored_payable_lines(spark, data_dir, "unregistered")
     return registry.unregistered_payees(summary.doctor_totals(payable), payable,
                                         tables.read_registry(spark, data_dir))
 

@@ -172,7 +172,8 @@ def statement_workbooks(spark: SparkSession, data_dir: str, run_date=None,
 
 def statement_cells(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
     """Every non-empty cell of every statement workbook."""
-    payable = _payable(spark, data_dir)
+    payable = _write(_payable(spark, data_dir),
+                     join_path(job_output(spark, "statement-cells"), "payable"))
     totals = statement_names(summary.doctor_totals(payable), run_date)
     rows = statements.statement_rows(summary.payment_summary(payable),
                                      summary.payable_detail_lines(payable),
