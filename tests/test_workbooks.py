@@ -107,3 +107,20 @@ def test_real_uploads_are_consistent(spark, sf001, scratch):
     assert visits.select("src_file", "src_row").distinct().count() == visits.count()
     files = tables.read_workbook_files(spark, sf001).count()
     assert inventory.count() == files
+
+
+def test_reading_an_upload_folder(spark, scratch):
+    folder = os.path.join(scratch, "uploads", "2024")
+    os.makedirs(folder)
+    uploads = _uploads()
+    for path, content in uploads.items():
+        with open(os.path.join(folder, path.rsplit("/", 1)[-1]), "wb") as f:
+            f.write(content)
+    # An office lock file left next to an open workbook (made up for the test).
+    with open(os.path.join(folder, "~$a.xlsx"), "wb") as f:
+        f.write(b"lock")
+    files = tables.read_workbook_folder(spark, os.path.join(scratch, "uploads"))
+    names = sorted(r.path.rsplit("/", 1)[-1] for r in files.select("path").collect())
+    assert names == ["a.xlsx", "b.xlsx", "c.xlsx"]
+    visits = workbooks.visit_rows(workbooks.decode_records(files))
+    assert visits.count() == 3

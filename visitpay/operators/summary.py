@@ -133,9 +133,6 @@ def summary_with_total(summary: DataFrame, totals: DataFrame) -> DataFrame:
     return numbered.select(*SUMMARY_WITH_TOTAL_COLUMNS)
 
 
-MERGE_COLUMNS = ["A", "B", "C", "D", "E"]
-
-
 def summary_merge_ranges(summary: DataFrame) -> DataFrame:
     """Merged key-cell ranges of each summary sheet (columns A-E).
 

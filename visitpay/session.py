@@ -60,25 +60,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
-def shared_path(spark: SparkSession, *parts: str, explicit: str | None = None) -> str:
-    """A path under the shared folder, or ``explicit`` when the caller gave one."""
-    if explicit:
-        return explicit
-    root = checkpoint_dir(spark)
-    if not root:
-        raise RuntimeError(
-            "No output folder given and spark.checkpoint.dir is not set; "
-            "pass an output path or configure a shared checkpoint folder")
-    return join_path(root, *parts)
-
-
-def run_scoped_path(spark: SparkSession, name: str, explicit: str | None = None) -> str:
-    """A fresh folder for one run of job ``name`` under the shared folder."""
-    if explicit:
-        return explicit
-    return shared_path(spark, "visitpay", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def join_path(root: str, *parts: str) -> str:
     root = root.rstrip("/")
     return "/".join([root, *[p.strip("/") for p in parts if p]])
