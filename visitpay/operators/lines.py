@@ -3,8 +3,8 @@
 A raw line holds every cell as text.  Typing reads the visit date and the fee,
 derives the service month and drops lines that were delivered more than once
 (rows equal in every column).  The payable test is exact text equality on the
-two flags, as the payout has always applied it: ``NÃO``, ``nao`` or ``SIM ``
-do not pass.
+two flags: ``NÃO``, ``nao`` or ``SIM `` do not pass (``flag_value_audit``
+shows how many lines such variants hold back).
 """
 
 from __future__ import annotations

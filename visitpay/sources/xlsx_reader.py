@@ -4,7 +4,7 @@ Only what the payout needs: sheet names, and the text of every cell of a
 sheet, row by row.  Sheets are parsed with ``iterparse`` and each row element
 is released once read, so a large sheet streams through in bounded memory.
 
-Cell text follows the rules the visit sheets were always read with: strings as
+Cell text follows these rules: strings as
 stored (shared, inline or rich text, spaces kept), numbers in a date format as
 ``yyyy-MM-dd``, other numbers as their shortest plain decimal text, blank or
 error cells as missing.
