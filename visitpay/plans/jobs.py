@@ -40,9 +40,22 @@ def stored_payable_lines(spark: SparkSession, data_dir: str, job: str) -> DataFr
 
 # Typing and filtering -------------------------------------------------------
 
-def type_visit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed visit lines: dates and fees read, month derived, repeats dropped."""
-    return typed_lines(spark, data_dir)
+def store(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``df`` as table ``name`` under ``folder`` and continue from it."""
+    path = join_path(folder, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def type_visit_lines(spark: SparkSession, data_dir: str,
+                     out_dir: str | None = None) -> DataFrame:
+    """Typed visit lines: dates and fees read, month derived, repeats dropped.
+
+    Written as the ``typed_lines`` table under ``out_dir`` (default: a fresh
+    folder under the shared output root).
+    """
+    out = job_output(spark, "typed-lines", out_dir)
+    return store(typed_lines(spark, data_dir), out, "typed_lines")
 
 
 def filter_payable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +80,13 @@ def paid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.paid_lines(payable_lines(spark, data_dir))
 
 
-def visit_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payable lines that cannot be paid, with the first missing key as reason."""
-    return lines.visit_rejects(payable_lines(spark, data_dir))
+def visit_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Payable lines that cannot be paid, with the first missing key as reason.
+
+    Written as the ``rejects`` table under ``out_dir``.
+    """
+    out = job_output(spark, "rejects", out_dir)
+    return store(lines.visit_rejects(payable_lines(spark, data_dir)), out, "rejects")
 
 
 def parse_service_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,10 +299,19 @@ def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Flag changes ---------------------------------------------------------------
 
-def apply_flag_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visit lines with their flags taken from the latest change."""
+def apply_flag_updates(spark: SparkSession, data_dir: str,
+                       out_dir: str | None = None) -> DataFrame:
+    """Visit lines with their flags taken from the latest change.
+
+    Writes the merged ``visits`` table and the ``orphan_updates`` side table
+    (changes naming no line) under ``out_dir``.  Applying the same changes to
+    the merged table again gives the same table.
+    """
+    out = job_output(spark, "flag-merge", out_dir)
     raw = lines.distinct_lines(tables.read_visits(spark, data_dir))
-    return flags.apply_flag_updates(raw, tables.read_flag_updates(spark, data_dir))
+    updates = tables.read_flag_updates(spark, data_dir)
+    store(flags.orphan_updates(raw, updates), out, "orphan_updates")
+    return store(flags.apply_flag_updates(raw, updates), out, "visits")
 
 
 def payable_as_of(spark: SparkSession, data_dir: str,
@@ -298,6 +324,15 @@ def payable_as_of(spark: SparkSession, data_dir: str,
     return summary.doctor_totals(payable).select("doctor", "amount_due", "statement_order")
 
 
-def mark_paid_lines_sent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positions of paid lines, to be merged back with ``sent = SIM``."""
-    return flags.mark_paid_lines_sent(typed_lines(spark, data_dir))
+def mark_paid_lines_sent(spark: SparkSession, data_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """Positions of paid lines, merged back into the visit table with ``sent = SIM``.
+
+    Writes the ``sent_marks`` table and the updated ``visits`` table under
+    ``out_dir``; marking the updated table again finds nothing to pay.
+    """
+    out = job_output(spark, "sent-marks", out_dir)
+    raw = tables.read_visits(spark, data_dir)
+    marks = store(flags.mark_paid_lines_sent(lines.type_visit_lines(raw)), out, "sent_marks")
+    store(flags.merge_sent_marks(raw, marks), out, "visits")
+    return marks
