@@ -310,8 +310,10 @@ def apply_flag_updates(spark: SparkSession, data_dir: str,
     out = job_output(spark, "flag-merge", out_dir)
     raw = lines.distinct_lines(tables.read_visits(spark, data_dir))
     updates = tables.read_flag_updates(spark, data_dir)
-    store(flags.orphan_updates(raw, updates), out, "orphan_updates")
-    return store(flags.apply_flag_updates(raw, updates), out, "visits")
+    merged = store(flags.apply_flag_updates(raw, updates), out, "visits")
+    # The merged table has the same positions as the lines, and is already written.
+    store(flags.orphan_updates(merged, updates), out, "orphan_updates")
+    return merged
 
 
 def payable_as_of(spark: SparkSession, data_dir: str,
