@@ -81,15 +81,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Default home of job outputs: the shared checkpoint folder, else the warehouse.
+    """Default home of job outputs: the folder named by ``spark.checkpoint.dir``.
 
-    Both are locations every executor of the cluster can reach.
+    A session that runs on this machine alone may leave it unset; outputs then go
+    to the warehouse folder.  On a cluster that folder can be local to the driver,
+    so a missing setting is an error there.
     """
     root = checkpoint_dir(spark)
     if root:
         return root
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return warehouse
+    master = spark.sparkContext.master
+    if master == "local" or master.startswith("local["):
+        return spark.conf.get("spark.sql.warehouse.dir")
+    raise ValueError("set spark.checkpoint.dir to a folder that the driver and every "
+                     "executor can reach, or name an output folder")
 
 
 def job_output(spark: SparkSession, job: str, explicit: str | None = None) -> str:

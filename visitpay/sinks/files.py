@@ -12,13 +12,21 @@ import uuid
 
 import pyarrow.fs as pafs
 
+from visitpay.session import local_path
+
 
 def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
-    if "://" not in uri and not uri.startswith("/"):
+    """File system and plain path of a folder named by an absolute path or URI.
+
+    Spark does not percent-encode local paths, so everything after ``file:`` is
+    taken as it stands.  ``s3a`` and ``s3n`` are Hadoop's names for ``s3``.
+    """
+    if "://" not in uri and not uri.startswith(("/", "file:")):
         raise ValueError(f"output location must be absolute or a URI: {uri!r}")
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    return pafs.FileSystem.from_uri(uri)
+    if uri.startswith("/") or uri.startswith("file:"):
+        return pafs.LocalFileSystem(), local_path(uri)
+    scheme, rest = uri.split("://", 1)
+    return pafs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}")
 
 
 def join(base: str, name: str) -> str:
@@ -88,11 +96,7 @@ class AtomicFile:
         return False
 
 
-def open_input(path: str):
-    fs, p = filesystem(path)
-    return fs.open_input_stream(p)
-
-
-def file_size(path: str) -> int:
-    fs, p = filesystem(path)
-    return fs.get_file_info(p).size
+def open_input(folder: str, name: str):
+    """Open file ``name`` of ``folder``; the name may hold any character."""
+    fs, path = filesystem(folder)
+    return fs.open_input_stream(join(path, name))
