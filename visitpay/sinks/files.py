@@ -97,6 +97,6 @@ class AtomicFile:
 
 
 def open_input(folder: str, name: str):
-    """Open file ``name`` of ``folder``; the name may hold any character."""
+    """Open the stored bytes of file ``name`` in ``folder``; the name may hold any character."""
     fs, path = filesystem(folder)
-    return fs.open_input_stream(join(path, name))
+    return fs.open_input_stream(join(path, name), compression=None)
