@@ -161,3 +161,11 @@ def test_excel_style_escapes_are_decoded():
     body = '<row r="1"><c r="A1" t="inlineStr"><is><t>a_x000D_b_x005F_x0041_</t></is></c></row>'
     wb = Workbook(_book({"s": body}, SHARED))
     assert dict(wb.rows("s"))[1][0] == "a\rb_x0041_"
+
+
+def test_impossible_date_keeps_its_stored_text():
+    body = f'<row r="1">{HEADER}</row><row r="2"><c r="A2" t="s"><v>10</v></c>' \
+           '<c r="E2" s="1"><v>99999999</v></c></row>'
+    wb = Workbook(_book({S.VISIT_SHEET: body}, SHARED))
+    (_, cells), = list(read_sheet_table(wb, S.VISIT_SHEET, S.VISIT_HEADERS)[1])
+    assert cells["performed_on"] == "99999999" and cells["doctor"] == "Ana Souza"

@@ -1,10 +1,8 @@
-"""Ordinal numbering that stays parallel when one group is very large.
+"""Ordinal numbers that stay parallel when the table or one of its groups is large.
 
-``row_number()`` over a window sorts a whole window partition in one task.
-That is fine for small dimensions (doctors, one doctor's summary rows) but not
-for a doctor holding a large share of all visit lines.  For lines, the helpers
-first count lines per (group, source file, position block), turn the counts
-into running offsets, and number each block on its own.
+Rows are sorted over range partitions and stored once.  A row's number is its position
+in its partition plus the row count of the partitions before it, so no task sees more
+than one range and only one row per partition passes through a window.
 """
 
 from __future__ import annotations
@@ -12,28 +10,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitpay import schema as S
-from visitpay.operators.lines import position_block
+from visitpay.session import job_output
 
+# monotonically_increasing_id() keeps the partition above this bit and the position below.
+_PARTITION_BIT = 33
 
-def number_lines(lines: DataFrame, group_cols: list[str], out: str = "line_no") -> DataFrame:
-    """Number each group's lines 1.. in line order, split by position blocks.
 
-    ``group_cols`` must be non-null.  The per-block offsets table has one row
-    per (group, file, block); AQE broadcasts it when it is small and falls back
-    to a shuffled join otherwise.
-    """
-    block_cols = [*group_cols, "src_file", "_blk"]
-    keyed = lines.withColumn("_blk", position_block())
-    counts = keyed.groupBy(*block_cols).agg(F.count(F.lit(1)).alias("_n"))
-    before = (Window.partitionBy(*group_cols).orderBy("src_file", "_blk")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select(*block_cols,
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy(*block_cols).orderBy(*S.LINE_ORDER)
-    return (keyed.join(offsets, block_cols)
-            .withColumn(out, (F.row_number().over(within) + F.col("_off")).cast("long"))
-            .drop("_blk", "_off"))
+def number_rows(df: DataFrame, order_cols: list[str], out: str) -> DataFrame:
+    """Number all rows 1.. by ``order_cols``; ties are numbered in any order."""
+    spark = df.sparkSession
+    ordered = (df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+               .withColumn("_at", F.monotonically_increasing_id()))
+    path = job_output(spark, "numbered")
+    ordered.write.parquet(path)
+    stored = spark.read.schema(ordered.schema).parquet(path) \
+        .withColumn("_part", F.shiftright("_at", _PARTITION_BIT))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")))
+    position = F.col("_at").bitwiseAND(F.lit((1 << _PARTITION_BIT) - 1))
+    return (stored.join(F.broadcast(offsets), "_part")
+            .withColumn(out, position + F.col("_off") + 1).drop("_part", "_at", "_off"))
+
+
+def number_in_groups(df: DataFrame, group_col: str, order_cols: list[str], out: str) -> DataFrame:
+    """Number each group's rows 1.. by ``order_cols``; ``group_col`` must not be null."""
+    numbered = number_rows(df, [group_col, *order_cols], out)
+    first = numbered.groupBy(group_col).agg(F.min(out).alias("_first"))
+    return (numbered.join(first, group_col)
+            .withColumn(out, F.col(out) - F.col("_first") + 1).drop("_first"))
 
 
 def number_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
@@ -41,31 +46,3 @@ def number_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
     """``row_number`` per group, for groups of bounded size."""
     w = Window.partitionBy(*group_cols).orderBy(*order_cols)
     return df.withColumn(out, F.row_number().over(w).cast("long"))
-
-
-def number_globally_by_group(df: DataFrame, group_col: str, order_cols: list[str],
-                             out: str) -> DataFrame:
-    """Number all rows 1.. by ``(group_col, *order_cols)`` without a global sort.
-
-    Rows are numbered within each group, and each group is shifted by the row
-    count of the groups before it; only the per-group counts (one row per
-    group) pass through a single window partition.
-    """
-    within = number_within(df, [group_col], order_cols, "_r")
-    # Counted from the numbered rows, which are already partitioned by group.
-    counts = within.groupBy(group_col).agg(F.max("_r").alias("_n"))
-    before = Window.orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(group_col,
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (within.join(offsets, group_col)
-            .withColumn(out, (F.col("_r") + F.col("_off")).cast("long"))
-            .drop("_r", "_off"))
-
-
-def rank_small(df: DataFrame, order_cols: list, out: str) -> DataFrame:
-    """``row_number`` over a whole table that has one row per doctor or bundle.
-
-    Only used for dimension-sized tables; the single window partition holds
-    one row per payee.
-    """
-    return df.withColumn(out, F.row_number().over(Window.orderBy(*order_cols)).cast("long"))

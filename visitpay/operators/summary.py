@@ -17,8 +17,7 @@ from visitpay import schema as S
 from visitpay.functions.money import ratio_half_up
 from visitpay.functions.text import ordered_concat
 from visitpay.operators.lines import keys_complete, paid_lines, position_block
-from visitpay.operators.numbering import (number_globally_by_group, number_lines,
-                                          number_within, rank_small)
+from visitpay.operators.numbering import number_in_groups, number_rows, number_within
 
 KEYS = S.SUMMARY_KEYS
 # Line order inside one summary group (the six keys are constant there).
@@ -44,8 +43,7 @@ def summary_groups(paid: DataFrame) -> DataFrame:
 
 def with_seq(summary: DataFrame) -> DataFrame:
     """Add ``seq``: 1.. by the six keys (text by code point, fee by value)."""
-    return number_globally_by_group(summary, "doctor", KEYS[1:], "seq") \
-        .select(*SUMMARY_COLUMNS)
+    return number_rows(summary, KEYS, "seq").select(*SUMMARY_COLUMNS)
 
 
 def payment_summary(payable: DataFrame) -> DataFrame:
@@ -83,7 +81,7 @@ def doctor_totals(payable: DataFrame) -> DataFrame:
                   .agg(F.coalesce(F.sum(complete_fee), F.lit(0)).cast(S.AMOUNT_TYPE)
                        .alias("amount_due"),
                        first.alias("_first")))
-    ranked = rank_small(per_doctor, [F.col("_first")], "statement_order")
+    ranked = number_rows(per_doctor, ["_first"], "statement_order")
     return ranked.select("doctor", "amount_due",
                          F.col("_first.src_file").alias("first_src_file"),
                          F.col("_first.src_row").alias("first_src_row"),
@@ -98,7 +96,7 @@ def distinct_doctors(payable: DataFrame) -> DataFrame:
 def payable_detail_lines(payable: DataFrame) -> DataFrame:
     """Each doctor's payable lines as the detail sheet lists them, numbered 1.."""
     named = payable.where(F.col("doctor").isNotNull())
-    return number_lines(named, ["doctor"]).select(
+    return number_in_groups(named, "doctor", S.LINE_ORDER, "line_no").select(
         "doctor", "line_no", "src_file", "src_row", "site", "study", "visit_type",
         "month", "participant_id", "visit_desc", "fee")
 

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitpay import schema as S
 from visitpay.operators import audit, flags, lines, registry, summary
 from visitpay.session import job_output, join_path
 from visitpay.sources import tables
@@ -326,6 +327,16 @@ def payable_as_of(spark: SparkSession, data_dir: str,
     return summary.doctor_totals(payable).select("doctor", "amount_due", "statement_order")
 
 
+def unpaid_by_service_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money still payable per service month once all flag changes are merged."""
+    merged = flags.apply_flag_updates(lines.distinct_lines(tables.read_visits(spark, data_dir)),
+                                      tables.read_flag_updates(spark, data_dir))
+    unpaid = lines.paid_lines(lines.filter_payable(lines.type_visit_lines(merged)))
+    return unpaid.groupBy("month").agg(
+        F.count(F.lit(1)).alias("lines"), F.countDistinct("doctor").alias("doctors"),
+        F.sum("fee").cast(S.AMOUNT_TYPE).alias("amount"))
+
+
 def mark_paid_lines_sent(spark: SparkSession, data_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """Positions of paid lines, merged back into the visit table with ``sent = SIM``.

@@ -98,9 +98,16 @@ def _payable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payout_run(spark: SparkSession, data_dir: str, run_date=None, n_bundles: int = 1,
-               out_dir: str | None = None) -> DataFrame:
-    """The monthly payout; returns one row per archive member."""
-    return run_payout(_payable(spark, data_dir), run_date, n_bundles, out_dir).members
+               out_dir: str | None = None, visits: str | None = None) -> DataFrame:
+    """The monthly payout; returns one row per archive member.
+
+    ``visits`` names another visit table to pay from, such as the one that
+    ``mark_paid_lines_sent`` wrote after the run before.
+    """
+    raw = tables.read_visits(spark, data_dir) if visits is None \
+        else spark.read.schema(S.RAW_VISIT_SCHEMA).parquet(visits)
+    payable = lines.filter_payable(lines.type_visit_lines(raw))
+    return run_payout(payable, run_date, n_bundles, out_dir).members
 
 
 def registered_payable(payable: DataFrame, reg: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -108,7 +115,7 @@ def registered_payable(payable: DataFrame, reg: DataFrame) -> tuple[DataFrame, D
 
     Fails when a registered name has more than one tax identity.
     """
-    conflicts = [r["doctor"] for r in registry.conflicting_names(reg).limit(50).collect()]
+    conflicts = [r["doctor"] for r in registry.conflicting_names(reg).collect()]
     if conflicts:
         raise ValueError("doctor registry maps these names to more than one tax identity: "
                          + ", ".join(sorted(conflicts)))

@@ -15,13 +15,13 @@ from __future__ import annotations
 import typing
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from visitpay import schema as S
-from visitpay.operators.lines import spread_over_cores
 from visitpay.session import job_output, join_path
 from visitpay.sources.xlsx_reader import DamagedWorkbook, Workbook, read_sheet_table
 
@@ -74,24 +74,16 @@ def _decode_file(path, loaded_at, length, content) -> typing.Iterator[dict]:
             return
 
 
-def decode_records(files: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Decode ``path, modificationTime, length, content`` rows into records.
-
-    A listing that arrives in fewer splits than there are cores (a small
-    table of files) is spread over the cores first; a folder read with
-    ``binaryFile`` already comes in many splits and is decoded where it is.
-    """
+def decode_records(files: DataFrame) -> DataFrame:
+    """Decode ``path, modificationTime, length, content`` rows into records."""
     arrow_schema = to_arrow_schema(RECORD_SCHEMA)
     listing = files.select("path", "modificationTime", "length", "content")
-    listing = listing.repartition(partitions, "path") if partitions else spread_over_cores(listing)
 
     def decode(batches: typing.Iterator[pa.RecordBatch]) -> typing.Iterator[pa.RecordBatch]:
         out = []
         for batch in batches:
-            cols = batch.to_pydict()
-            for path, loaded, length, content in zip(cols["path"], cols["modificationTime"],
-                                                     cols["length"], cols["content"]):
-                for record in _decode_file(path, loaded, length, content):
+            for row in zip(*batch.columns):  # one workbook in Python's memory at a time
+                for record in _decode_file(*(cell.as_py() for cell in row)):
                     out.append(record)
                     if len(out) >= _BATCH_ROWS:
                         yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
@@ -124,13 +116,10 @@ def header_problems(records: DataFrame) -> DataFrame:
 
     A damaged file gets that one row and no other.
     """
-    problems = records.where(F.col("kind") == "problem").select("path", "problem", "sheet", "item")
-    damaged = _damaged(records)
-    others = problems.where(F.col("problem") != "damaged").join(damaged, "path", "left_anti")
-    flagged = damaged.select("path", F.lit("damaged").alias("problem"),
-                             F.lit(None).cast("string").alias("sheet"),
-                             F.lit(None).cast("string").alias("item"))
-    return others.dropDuplicates(["path", "problem", "sheet", "item"]).unionByName(flagged)
+    found = F.collect_set(F.struct("problem", "sheet", "item"))
+    damage = F.filter("found", lambda p: p["problem"] == "damaged")
+    return (records.where(F.col("kind") == "problem").groupBy("path").agg(found.alias("found"))
+            .select("path", F.inline(F.when(F.size(damage) > 0, damage).otherwise(F.col("found")))))
 
 
 def quarantine(records: DataFrame, sheet: str) -> DataFrame:
@@ -189,9 +178,7 @@ def ingest(files: DataFrame, out_dir: str, batch_id: int | None = None) -> dict[
     if batch_id is None:
         batch_id = _next_batch(spark, paths["ingested_files"])
     seen = _earlier_paths(spark, paths["ingested_files"], batch_id)
-    new_files = files.dropDuplicates(["path"])
-    if seen is not None:
-        new_files = new_files.join(seen, "path", "left_anti")
+    new_files = files if seen is None else files.join(seen, "path", "left_anti")
     batch_dir = join_path(paths["records"], f"batch={batch_id}")
     decode_records(new_files).write.mode("overwrite").parquet(batch_dir)
     records = spark.read.schema(RECORD_SCHEMA).parquet(batch_dir)
@@ -210,29 +197,31 @@ def ingest(files: DataFrame, out_dir: str, batch_id: int | None = None) -> dict[
     return paths
 
 
-def _earlier_paths(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+def _written(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """A table of an earlier batch; None if there was none.  Any other failure is raised."""
     try:
-        done = spark.read.parquet(path)
-    except Exception:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return done.where(F.col("batch") < batch_id).select("path").distinct()
+
+
+def _earlier_paths(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    done = _written(spark, path, "path string, batch int")
+    return None if done is None else done.where(F.col("batch") < batch_id).select("path").distinct()
 
 
 def _next_batch(spark: SparkSession, path: str) -> int:
-    try:
-        row = spark.read.parquet(path).agg(F.max("batch").alias("b")).first()
-    except Exception:
-        return 0
-    return 0 if row is None or row["b"] is None else int(row["b"]) + 1
+    done = _written(spark, path, "path string, batch int")
+    last = None if done is None else done.agg(F.max("batch")).first()[0]
+    return 0 if last is None else last + 1
 
 
 def read_ingested(spark: SparkSession, path: str, schema) -> DataFrame:
     """An ingestion table without its batch column (empty when none was written)."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    table = _written(spark, path, schema)
+    return spark.createDataFrame([], schema) if table is None else table.select(schema.fieldNames())
 
 
 def ingest_job_output(spark: SparkSession, out_dir: str | None) -> str:

@@ -235,7 +235,10 @@ class Workbook:
             return value[:10]
         style = int(cell.get("s", "0"))
         if style in self._date_styles:
-            return serial_date(float(value), self.date1904)
+            try:
+                return serial_date(float(value), self.date1904)
+            except (ValueError, OverflowError):
+                return value  # not a date: keep what the cell holds
         return number_text(value)
 
 
