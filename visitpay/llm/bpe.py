@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from visitpay.llm.words import blocks
 
 # Distinct runs of text that a Python worker remembers, about 120 bytes each.
-REMEMBERED = 700_000
+REMEMBERED = 400_000
 _CHUNK = re.compile(r"[^ \t-\r]+")
 _ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+")
 
