@@ -182,6 +182,7 @@ def test_bpe_equals_the_tokenizers_library(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
     found = by_id(bpe.decode(bpe.encode(docs, path), path))
+    assert found == by_id(bpe.encode(docs, path, with_decoded=True))
     for i, text in texts.items():
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert found[i]["ids"] == ids

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from visitpay.llm.words import blocks
 
 # Distinct runs of text that a Python worker remembers, about 120 bytes each.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 _CHUNK = re.compile(r"[^ \t-\r]+")
 _ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+")
 
@@ -146,11 +146,13 @@ def load(path: str) -> WordBpe:
     return WordBpe(path)
 
 
-def encode(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text",
+           with_decoded: bool = False) -> DataFrame:
     """``id_col`` and token ``ids`` of every row; null and empty texts have no tokens.
 
     Equals the ``tokenizers`` library's encoding without added special tokens; the special
-    tokens' own strings in a text become those tokens.
+    tokens' own strings in a text become those tokens.  ``with_decoded`` adds the text
+    decoded from the ids in the same pass, as :func:`decode` does.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
 
@@ -160,11 +162,16 @@ def encode(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "
             for block in blocks(batch, "text"):
                 ids = coder.encode(block["text"].to_pylist())
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
+                out = pa.RecordBatch.from_arrays(
                     [block["id"], pa.ListArray.from_arrays(ends, np.concatenate(ids))],
                     names=["id", "ids"])
+                if with_decoded:
+                    texts = [coder.decode(x.tolist()) for x in ids]
+                    out = out.append_column("decoded", pa.array(texts, pa.string()))
+                yield out
 
-    return (rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>")
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>"
+    return (rows.mapInArrow(run, schema + ", decoded string" * with_decoded)
             .withColumnRenamed("id", id_col))
 
 

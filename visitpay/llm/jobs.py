@@ -79,8 +79,9 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's BPE tokens and of the text decoded from them."""
-    path = tokenizer_file("word_bpe_49k.json")
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), path), path)
+    # One pass: a second one would keep twice as many Python workers with a vocabulary.
+    decoded = bpe.encode(read_table(spark, data_dir, "documents"),
+                         tokenizer_file("word_bpe_49k.json"), with_decoded=True)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256)
                           .alias("ids_sha256"),
