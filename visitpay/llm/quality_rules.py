@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitpay.llm.words import (SPACE, Words, blocks, buffers, find_words, mix, span_hashes,
@@ -23,6 +23,8 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_SCORE = -0.1
+# Size of the bitmap that finds trusted documents, 8 MB.
+SLOTS = 1 << 26
 
 _IS_SYMBOL = np.zeros(256, bool)
 _IS_SYMBOL[[ord(c) for c in SYMBOLS]] = True
@@ -78,35 +80,63 @@ def text_counts(data: np.ndarray, at: np.ndarray, words: Words) -> dict[str, np.
             "n_repeat_words": sum_by_text(covered, words.bounds)}
 
 
+def bucket_counts(rows: DataFrame) -> np.ndarray:
+    """How often each bucket occurs in the column ``text`` of all rows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for block in blocks(batch, "text"):
+                bucket, _ = ngram_buckets(find_words(*buffers(block["text"])))
+                found += np.bincount(bucket, minlength=BUCKETS)
+        seen = np.flatnonzero(found)
+        yield pa.RecordBatch.from_pydict({"bucket": seen, "n": found[seen]})
+
+    totals = np.zeros(BUCKETS)
+    for row in (rows.select("text").mapInArrow(count, "bucket long, n long")
+                .groupBy("bucket").agg(F.sum("n").alias("n")).collect()):  # at most BUCKETS rows
+        totals[row["bucket"]] = row["n"]
+    return totals
+
+
+def _slot(ident: str) -> Column:
+    return F.pmod(F.xxhash64(ident), F.lit(SLOTS))
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``rows`` whose ``id`` is in ``ids`` (column ``id`` of the same type).
+
+    A bitmap of the ids' hashes, of a fixed size, sorts most other rows out where they
+    are read, so that the join shuffles few texts that it then drops.
+    """
+    taken = np.zeros(SLOTS // 64, np.int64)
+    words = (ids.where("id is not null").select(_slot("id").alias("slot"))
+             .groupBy(F.expr("slot div 64").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")).toArrow())
+    taken[words["word"].to_numpy()] = words["bits"].to_numpy()
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch, "text"):
+                slot = block["slot"].to_numpy()
+                yield block.filter(pa.array(taken[slot // 64] >> (slot % 64) & 1 == 1))
+
+    slotted = rows.select("id", "text", _slot("id").alias("slot"))
+    return slotted.mapInArrow(likely, slotted.schema).join(ids, "id", "left_semi")
+
+
 def bucket_log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
                       text_col: str = "text", smoothing: float = 5.0) -> np.ndarray:
     """Log ratio of each bucket's share in trusted texts to its share in all texts.
 
     Counts cover every document.  ``smoothing`` occurrences at the corpus's own rate are
-    added to both sides, so that a bucket seen rarely says little.  ``trusted`` holds the ids of the trusted ones in its
-    first column; repeated and unknown ids in it do not matter.
+    added to both sides, so that a bucket seen rarely says little.  ``trusted`` holds the
+    ids of the trusted documents in its first column; repeated and unknown ids in it do
+    not matter.
     """
-    chosen = trusted.select(F.col(trusted.columns[0]).alias("trusted_id")).distinct()
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .join(chosen, F.col("id") == F.col("trusted_id"), "left")
-            .select("text", F.col("trusted_id").isNotNull().alias("trusted")))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-        for batch in batches:
-            for block in blocks(batch, "text"):
-                bucket, text = ngram_buckets(find_words(*buffers(block["text"])))
-                raw += np.bincount(bucket, minlength=BUCKETS)
-                good = block["trusted"].to_numpy(zero_copy_only=False)[text]
-                target += np.bincount(bucket[good], minlength=BUCKETS)
-        seen = np.flatnonzero(raw)
-        yield pa.RecordBatch.from_pydict({"bucket": seen, "raw": raw[seen], "target": target[seen]})
-
-    totals = (rows.mapInArrow(count, "bucket long, raw long, target long").groupBy("bucket")
-              .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")))
-    target, raw = np.zeros((2, BUCKETS))
-    for row in totals.collect():  # at most BUCKETS rows
-        target[row["bucket"]], raw[row["bucket"]] = row["target"], row["raw"]
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    ids = trusted.select(F.col(trusted.columns[0]).cast(rows.schema["id"].dataType).alias("id"))
+    raw, target = bucket_counts(rows), bucket_counts(rows_with_ids(rows, ids))
     expected = raw * (target.sum() / max(1, raw.sum()))
     return np.log((target + smoothing) / (expected + smoothing))
 
