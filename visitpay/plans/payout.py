@@ -110,30 +110,33 @@ def payout_run(spark: SparkSession, data_dir: str, run_date=None, n_bundles: int
     return run_payout(payable, run_date, n_bundles, out_dir).members
 
 
-def registered_payable(payable: DataFrame, reg: DataFrame) -> tuple[DataFrame, DataFrame]:
+def registered_payable(payable: DataFrame, reg: DataFrame, path: str
+                       ) -> tuple[DataFrame, DataFrame]:
     """Split payable lines into registered doctors' lines and ``unregistered`` rejects.
 
+    The lines are written once to ``path``, marked, and both parts read from there.
     Fails when a registered name has more than one tax identity.
     """
     conflicts = [r["doctor"] for r in registry.conflicting_names(reg).collect()]
     if conflicts:
         raise ValueError("doctor registry maps these names to more than one tax identity: "
                          + ", ".join(sorted(conflicts)))
-    names = registry.registered_names(reg)
-    named = payable.where(F.col("doctor").isNotNull())
-    kept = payable.where(F.col("doctor").isNull()).unionByName(
-        named.join(names, "doctor", "left_semi"))
-    unregistered = (named.join(names, "doctor", "left_anti")
-                    .select("src_file", "src_row", F.lit("unregistered").alias("reason")))
-    return kept, unregistered
+    names = registry.registered_names(reg).withColumn("registered", F.lit(True))
+    marked = _write(payable.join(names, "doctor", "left").select(*payable.columns, "registered"), path)
+    unregistered = F.col("doctor").isNotNull() & F.col("registered").isNull()
+    return (marked.where(~unregistered).drop("registered"),
+            marked.where(unregistered).select("src_file", "src_row",
+                                              F.lit("unregistered").alias("reason")))
 
 
 def registered_payout_run(spark: SparkSession, data_dir: str, run_date=None,
                           n_bundles: int = 1, out_dir: str | None = None) -> DataFrame:
     """The payout in strict mode: only doctors found in the registry are paid."""
+    out = job_output(spark, "payout", out_dir)
     kept, unregistered = registered_payable(_payable(spark, data_dir),
-                                            tables.read_registry(spark, data_dir))
-    return run_payout(kept, run_date, n_bundles, out_dir, extra_rejects=unregistered).members
+                                            tables.read_registry(spark, data_dir),
+                                            join_path(out, "marked"))
+    return run_payout(kept, run_date, n_bundles, out, extra_rejects=unregistered).members
 
 
 def bundle_totals(spark: SparkSession, data_dir: str, n_bundles: int = 1,
@@ -216,11 +219,19 @@ def reissue_doctor_statement(spark: SparkSession, data_dir: str, doctor: str | N
 
 def archive_file_bytes(spark: SparkSession, data_dir: str, run_date=None, n_bundles: int = 1,
                        out_dir: str | None = None) -> DataFrame:
-    """The bytes of every statement workbook and archive file the payout wrote."""
+    """The bytes of every statement workbook and archive file that this payout wrote.
+
+    Files that earlier runs left in ``out_dir`` are not listed.
+    """
     result = run_payout(_payable(spark, data_dir), run_date, n_bundles, out_dir)
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load([join_path(result.out_dir, "statements"), join_path(result.out_dir, "archives")]))
-    kind = F.when(F.col("path").endswith(".zip"), F.lit("archive")).otherwise(F.lit("statement"))
-    return files.select(kind.alias("kind"),
-                        F.element_at(F.split("path", "/"), -1).alias("name"),
-                        "path", F.col("length").alias("bytes"), "content")
+
+    def contents(kind: str, folder: str, names: DataFrame) -> DataFrame:
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .load(join_path(result.out_dir, folder))
+                 .withColumn("name", F.element_at(F.split("path", "/"), -1)))
+        return files.join(names, "name", "left_semi").select(
+            F.lit(kind).alias("kind"), "name", "path", F.col("length").alias("bytes"), "content")
+
+    return contents("statement", "statements", result.statements.select(F.col("file_name").alias("name"))) \
+        .unionByName(contents("archive", "archives",
+                              result.archives.select(F.col("archive_name").alias("name"))))
