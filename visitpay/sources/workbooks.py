@@ -75,9 +75,15 @@ def _decode_file(path, loaded_at, length, content) -> typing.Iterator[dict]:
 
 
 def decode_records(files: DataFrame) -> DataFrame:
-    """Decode ``path, modificationTime, length, content`` rows into records."""
+    """Decode ``path, modificationTime, length, content`` rows into records.
+
+    Decoding a megabyte takes about a second, far longer than moving it, so workbooks
+    are dealt out by path instead of staying where the listing holds them together.
+    """
     arrow_schema = to_arrow_schema(RECORD_SCHEMA)
-    listing = files.select("path", "modificationTime", "length", "content")
+    # With a stated number, Spark doesn't merge partitions that are few bytes but much work.
+    parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listing = files.select("path", "modificationTime", "length", "content").repartition(parts, "path")
 
     def decode(batches: typing.Iterator[pa.RecordBatch]) -> typing.Iterator[pa.RecordBatch]:
         out = []
