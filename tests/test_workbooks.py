@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import io
 import os
+import zipfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from visitpay.plans import ingest as ingest_jobs
 from visitpay.sinks.xlsx_writer import SheetSpec, WorkbookWriter
 from visitpay.sources import tables, workbooks
 
+import golden
+
 LOADED = dt.datetime(2024, 5, 2, 10, 0, 0)
 # Header order shuffled, with an extra column, as uploads arrive.
 VISIT_COLUMNS = ["Observacao", "Valor", "Medico", "Centro", "Estudo", "Tipo_atendimento",
@@ -124,3 +128,19 @@ def test_reading_an_upload_folder(spark, scratch):
     assert names == ["a.xlsx", "b.xlsx", "c.xlsx"]
     visits = workbooks.visit_rows(workbooks.decode_records(files))
     assert visits.count() == 3
+
+
+def test_payout_from_uploads(spark, scratch):
+    """The hand-checked lines, uploaded as a workbook, are paid as they are from a table."""
+    headers = ["Medico", "Centro", "Estudo", "Tipo_atendimento", "Data_de_realizacao", "PID",
+               "Visita_descricao", "Valor", "Enviado", "Confirmado"]
+    book = _workbook([(S.VISIT_SHEET, headers, [row[1:] for row in golden.LINES])])
+    _files(spark, {"file:/up/golden.xlsx": book, "file:/up/cut.xlsx": book[:200]}).write.parquet(
+        f"{scratch}/workbook_files.parquet")
+    members = ingest_jobs.workbook_payout_run(spark, scratch, "2023-04-10", out_dir=scratch + "/out")
+    assert [(r.doctor, r.amount_due) for r in members.orderBy("ordinal").collect()] == [
+        ("Bruno Lima", Decimal("200")), ("Ana Souza", Decimal("692")), ("Célia Rocha", Decimal("75.25")),
+        ("Davi Melo", Decimal("0")), (None, None)]
+    with zipfile.ZipFile(f"{scratch}/out/payout/archives/{S.ARCHIVE_NAME}") as archive:
+        assert archive.read(S.EMAIL_MEMBER).decode() == golden.EMAIL
+        assert len(archive.namelist()) == 5
