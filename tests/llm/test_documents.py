@@ -178,6 +178,30 @@ def test_licenses(spark):
     assert found[1, "MIT"][0] and not found[2, "MIT"][0] and found[2, "MIT"][1] == 1
 
 
+def test_full_licenses_and_file_headers(spark):
+    folder = os.path.join(os.path.dirname(licenses.__file__), "license_texts")
+    full = {n.removesuffix(".txt"): open(os.path.join(folder, n), encoding="utf-8").read()
+            for n in os.listdir(folder)}
+    header = ("This file is part of Made Up.\n\nMade Up is free software: you can redistribute it and/or modify\n"
+              "it under the terms of the GNU General Public License as published by\nthe Free Software "
+              "Foundation, either version 3 of the License, or\n(at your option) any later version.")
+    mpl = ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of "
+           "the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.")
+    bsd = (full["BSD-3-Clause"].replace("the University", "Made Up Inc.").replace("THE REGENTS", "THE AUTHORS")
+           .replace("1. ", "* ").replace("2. ", "\n* ").replace("3. ", "\n* "))
+    comment = lambda text: "\n".join(f"# {line}" for line in text.splitlines()) + "\nimport this\n"
+    expected = [(text, {name}, True) for name, text in full.items()]
+    expected += [(comment(text), {name}, False) for name, text in full.items()]
+    expected += [(bsd, {"BSD-3-Clause"}, True), (comment(header), {"GPL-3.0-or-later"}, False),
+                 (comment(mpl), {"MPL-2.0"}, False), (full["GPL-3.0-only"][:20_000], set(), False)]
+    data = spark.createDataFrame([(i, e[0]) for i, e in enumerate(expected)], "doc_id long, text string")
+    found = defaultdict(dict)
+    for r in licenses.scan_licenses(data).collect():
+        found[r["doc_id"]][r["license_id"]] = r["whole_text"]
+    for i, (_, names, whole) in enumerate(expected):
+        assert found[i] == dict.fromkeys(names, whole), i
+
+
 def test_bpe_equals_the_tokenizers_library(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
