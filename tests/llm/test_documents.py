@@ -111,6 +111,26 @@ def test_near_duplicates(docs, texts, block):
                for i, r in found.items())
 
 
+def test_large_families_meet_in_two_blocks_at_a_time(spark, monkeypatch):
+    pick, rows = random.Random(5), []
+    common = [f"c{i}" for i in range(150)]
+    for family, size in (("a", 260), ("b", 240)):  # the families share about 60 % of their shingles
+        for _ in range(size):
+            words = common + [f"{family}{i}" for i in range(50)]
+            words[pick.randrange(200)] = f"x{len(rows)}"
+            rows.append((len(rows), " ".join(words)))
+    sizes, links = [], near_duplicates._links
+
+    def measured(members, docs):
+        sizes.append(members.groupBy("bucket").count().agg({"count": "max"}).first()[0])
+        return links(members, docs)
+
+    monkeypatch.setattr(near_duplicates, "_links", measured)
+    found = by_id(near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), block=40))
+    assert {i: r["component_id"] for i, r in found.items()} == {i: 0 if i < 260 else 260 for i, _ in rows}
+    assert len(sizes) == 2 and max(sizes) < 3 * 40
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i + 1, i) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (500, 500)]
     found = {r["id"]: r["component"] for r in connected_components(

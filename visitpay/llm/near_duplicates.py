@@ -3,9 +3,9 @@
 Documents with equal shingle sets form a class, of which one member goes on.  Classes
 that agree in a band of their signatures share a bucket.  Within a bucket, signatures
 sort out the pairs that can't be similar enough, and the others are compared on their
-whole sets unless they are connected already, so no list of pairs is ever made.
-Buckets over ``BLOCK`` members are dealt in blocks; what the blocks have not connected
-is then compared across them.
+whole sets unless they are connected already.  Buckets over ``BLOCK`` members are dealt
+in blocks; what the blocks have not connected is then compared across them, two blocks
+at a time, so that no task lists the pairs of more than two blocks.
 """
 
 from __future__ import annotations
@@ -83,22 +83,25 @@ def sketch(rows: DataFrame) -> DataFrame:
                                 "digest binary, bands array<long>")
 
 
-def likely_pairs(bands: np.ndarray, band: int, visitor: np.ndarray) -> Iterator[np.ndarray]:
+def likely_pairs(bands: np.ndarray, band: int, visitor: np.ndarray, group: np.ndarray
+                 ) -> Iterator[np.ndarray]:
     """Pairs (row, row, equal minima) of a bucket's members that may be similar enough.
 
     A pair that shares several bands is only given in the first.  Visitors are compared
-    with the other members alone; without visitors, all are compared.
+    with the other members alone; without visitors, all are compared.  Members of one
+    ``group`` are connected already and give no pair.
     """
     minima = bands.view(np.uint16)
     home = np.flatnonzero(~visitor)
     for i in np.flatnonzero(visitor) if visitor.any() else range(len(bands) - 1):
         others = home if visitor.any() else np.arange(i + 1, len(bands))
+        others = others[group[others] != group[i]]
         if band:
             others = others[~(bands[others, :band] == bands[i, :band]).any(axis=1)]
         equal = np.count_nonzero(minima[others] == minima[i], axis=1)
         likely = equal >= LEAST_EQUAL
         if likely.any():
-            yield np.stack([np.full(likely.sum(), i), others[likely], equal[likely]])
+            yield np.stack([np.full(likely.sum(), i), others[likely], equal[likely]]).astype(np.int32)
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -116,7 +119,7 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 def _links(members: DataFrame, docs: DataFrame) -> DataFrame:
     """Links that connect similar members of each bucket block (``id``, ``bucket``, ``band``,
-    ``bands``, ``visitor``)."""
+    ``bands``, ``visitor``, ``group``)."""
     kind = docs.schema["id"].dataType.simpleString()
 
     def in_blocks(df: DataFrame) -> DataFrame:
@@ -125,25 +128,25 @@ def _links(members: DataFrame, docs: DataFrame) -> DataFrame:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "bucket"):
             bands, band = _matrix(table["bands"]), table["band"].to_numpy()
-            visitor = table["visitor"].to_numpy()
+            visitor, group = table["visitor"].to_numpy(), table["group"].to_numpy()
             wanted = np.zeros(len(band), bool)
             for a, b in zip(bounds[:-1], bounds[1:]):
-                for i, j, _ in likely_pairs(bands[a:b], band[a], visitor[a:b]):
+                for i, j, _ in likely_pairs(bands[a:b], band[a], visitor[a:b], group[a:b]):
                     wanted[a + i] = wanted[a + j] = True
             yield from table.filter(pa.array(wanted)).to_batches(max_chunksize=10_000)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "bucket", rows=1000):
             bands, band = _matrix(table["bands"]), table["band"].to_numpy()
-            visitor, ids = table["visitor"].to_numpy(), table["id"]
+            visitor, group, ids = table["visitor"].to_numpy(), table["group"].to_numpy(), table["id"]
             sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
             found = []
             for a, b in zip(bounds[:-1], bounds[1:]):
-                pairs = [*likely_pairs(bands[a:b], band[a], visitor[a:b])]
+                pairs = [*likely_pairs(bands[a:b], band[a], visitor[a:b], group[a:b])]
                 if not pairs:
                     continue
                 i, j, equal = np.concatenate(pairs, axis=1)
-                root = np.arange(b - a)
+                root = np.unique(group[a:b], return_inverse=True)[1]
                 for k in np.argsort(-equal, kind="stable"):  # the most similar first
                     if root[i[k]] != root[j[k]] and similar(sets[a + i[k]], sets[a + j[k]]):
                         found.append((a + i[k], a + j[k]))
@@ -160,8 +163,9 @@ def _links(members: DataFrame, docs: DataFrame) -> DataFrame:
                     [block["id"], pa.array([s.tobytes() for s in shingle_sets(block["text"])],
                                            pa.binary())], names=["id", "shingles"])
 
-    layout = f"id {kind}, bucket long, band int, bands array<long>, visitor boolean"
-    chosen = stored(in_blocks(members.select("id", "bucket", "band", "bands", "visitor"))
+    layout = f"id {kind}, bucket long, band int, bands array<long>, visitor boolean, group long"
+    chosen = stored(in_blocks(members.select("id", "bucket", "band", "bands", "visitor",
+                                             F.xxhash64("group").alias("group")))
                     .mapInArrow(choose, layout), "similar-members")
     sets = (docs.join(chosen.select("id").distinct(), "id", "left_semi")
             .mapInArrow(add_sets, f"id {kind}, shingles binary"))
@@ -194,20 +198,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "part", F.pmod(F.xxhash64("id"), "parts")), "bucket-members")
     signed = members.join(classes.select(F.col("class").alias("id"), "bands"), "id")
     in_block = F.when(F.col("parts") == 1, F.col("bucket")).otherwise(F.xxhash64("bucket", "part"))
-    links = stored(_links(signed.withColumn("visitor", F.lit(False)).withColumn("bucket", in_block),
-                          rows), "links")
+    alone = signed.withColumn("visitor", F.lit(False)).withColumn("group", F.col("id"))
+    links = stored(_links(alone.withColumn("bucket", in_block), rows), "links")
     groups = connected_components(links)
     split = signed.where("parts > 1")
     if members.where("parts > 1").limit(1).count():
-        # Most members of a large bucket are in one group by now; the others visit every block.
+        # Most members of a large bucket are in one group by now; the others, in blocks of
+        # their own, visit every block.
         grouped = split.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
         largest = (grouped.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"))
-                   .groupBy("bucket").agg(F.max_by("group", F.struct("n", "group")).alias("main")))
-        visits = (grouped.join(largest, "bucket").where(F.col("group") != F.col("main"))
-                  .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
-        across = split.withColumn("visitor", F.lit(False)).unionByName(
-            visits.select(*split.columns).withColumn("visitor", F.lit(True)))
-        more = _links(across.withColumn("bucket", in_block), rows)
+                   .groupBy("bucket").agg(F.max_by("group", F.struct("n", "group")).alias("main"),
+                                          F.ceil((F.sum("n") - F.max("n")) / block).alias("visits"))
+                   .where("visits > 0"))
+        dealt = grouped.join(largest, "bucket")
+        every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+        home = dealt.withColumn("visit", every("visits")).withColumn("visitor", F.lit(False))
+        visitors = (dealt.where(F.col("group") != F.col("main"))
+                    .withColumn("visit", F.pmod(F.xxhash64("id"), "visits"))
+                    .withColumn("part", every("parts")).withColumn("visitor", F.lit(True)))
+        across = home.unionByName(visitors)
+        more = _links(across.withColumn("bucket", F.xxhash64("bucket", "part", "visit")), rows)
         groups = connected_components(links.unionByName(more))
     joined = (sketches.join(classes.select("digest", "class"), "digest", "left")
               .join(groups.select(F.col("id").alias("class"), "component"), "class", "left"))
