@@ -1,12 +1,10 @@
-"""Remove passages that earlier documents hold already, by prefix-partitioned suffix trees.
+"""Remove passages that earlier documents hold already, by matching hashed windows.
 
-A suffix of a document's words is named by the hashes of its first and its second
-half-window of words.  Sorted by these, suffixes fall into ranges that begin with
-prefixes of varying length; a range is a subtree small enough for one task, and each
-run of suffixes that agree in both halves is one of its internal nodes at the depth of
-a whole window.  All suffixes below such a node start a passage that repeats.
+A window of words is named by the hashes of its first and its second half.  Sorted by
+these, equal windows stand next to each other, and all but those of the first document
+are passages that repeat.
 
-Most suffixes repeat nothing.  So that they need not be sorted, a first pass marks each
+Most windows repeat nothing.  So that they need not be sorted, a first pass marks each
 window with the smallest hash of its half-windows, which equal windows share, and only
 windows whose mark occurs in several documents go on.
 """
