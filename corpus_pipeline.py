@@ -5,6 +5,8 @@ Each stage takes the documents that the one before kept and works on all of them
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,16 @@ from visitpay.llm.tables import read_table, stored
 SEQUENCE_TOKENS = 2048
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is in ``chosen``, with their own columns."""
-    ids = chosen.select(F.col("doc_id").alias("_chosen_id"))
-    return docs.join(ids, F.col("doc_id") == F.col("_chosen_id"), "left_semi")
+def _kept(docs: DataFrame, judge: Callable[..., DataFrame]) -> DataFrame:
+    """Rows of ``docs`` that ``judge`` keeps, each judged by a key of its own.
+
+    Ids can be null or repeat.  The keys are in the order of the ids, nulls last, and
+    stored, so that they stay the same.
+    """
+    keyed = stored(docs.orderBy(F.col("doc_id").asc_nulls_last())
+                   .withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    chosen = judge(keyed, id_col="_row").where("kept").select(F.col("_row").alias("_chosen"))
+    return keyed.join(chosen, F.col("_row") == F.col("_chosen"), "left_semi").select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,12 +40,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of equal texts, keep the document with the smallest id."""
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    return _kept(docs, exact_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _only(docs, near_duplicates(docs).where("kept"))
+    return _kept(docs, near_duplicates)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -44,3 +44,15 @@ def test_every_document_left_is_packed(stages):
     packed = stages[last[1]].toPandas()
     assert set(packed["doc_id"]) == {r["doc_id"] for r in stages[last[0]].select("doc_id").collect()}
     assert packed.groupby("sequence_id")["length"].sum().max() <= corpus_pipeline.SEQUENCE_TOKENS
+
+
+def test_copies_are_dropped_whatever_their_ids(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    near = text("a") + " more"
+    docs = spark.createDataFrame([(None, text("n")), (None, text("m")), (None, text("a")), (2, text("a")),
+                                  (1, text("a")), (1, text("a")), (3, near), (None, near)],
+                                 "doc_id long, text string")
+    for stage, left in ((corpus_pipeline.drop_exact_copies, [(1, text("a")), (3, near)]),
+                        (corpus_pipeline.drop_near_copies, [(1, text("a"))])):
+        found = [tuple(r) for r in stage(spark, docs, "").collect()]
+        assert sorted(found, key=str) == sorted([*left, (None, text("n")), (None, text("m"))], key=str)
