@@ -10,9 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitpay.llm import (bpe, classifier, exact_duplicates, licenses, near_duplicates, packing,
-                          quality_rules, repeated_passages, warc)
-from visitpay.llm.tables import read_table
+from visitpay.llm import (alignment, bpe, classifier, decontamination, exact_duplicates, licenses,
+                          near_duplicates, packing, quality_rules, repeated_passages, spelling, warc)
+from visitpay.llm.tables import read_table, stored
 
 
 def tokenizer_file(name: str) -> str:
@@ -86,3 +86,29 @@ def round_trip_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256)
                           .alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the words and items of the benchmark that it gives away."""
+    found = decontamination.benchmark_passages(read_table(spark, data_dir, "documents"),
+                                               read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual their links are."""
+    pieces = tokenizer_file("piece_bpe_32k.model")
+    aligned = alignment.align_tokens(read_table(spark, data_dir, "documents"),
+                                     tokenizer_file("byte_bpe_50k.json"), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rows = stored(aligned.withColumn("groups_sha256", digest)
+                  .withColumn("n_links", F.size("links").cast("long")).drop("groups"), "aligned-tokens")
+    return alignment.score_links(rows, len(alignment.piece_entries(pieces))).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def group_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the corpus with the more frequent spelling and the root that they belong to."""
+    return spelling.spelling_variants(read_table(spark, data_dir, "documents"))

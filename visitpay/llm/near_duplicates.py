@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from visitpay.llm.components import connected_components
 from visitpay.llm.runs import label_runs
 from visitpay.llm.tables import stored, whole_groups
-from visitpay.llm.words import blocks, buffers, find_words, window_hashes
+from visitpay.llm.words import LOWER, blocks, buffers, find_words, window_hashes
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -32,8 +32,6 @@ BLOCK = 2048
 # one case of 200,000.
 LEAST_EQUAL = 74
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[0x41:0x5B] += 0x20
 _RANDOM = np.random.default_rng(7).integers(0, 1 << 32, (2, HASHES), dtype=np.uint64).astype(np.uint32)
 _RANDOM[0] |= 1
 
@@ -41,7 +39,7 @@ _RANDOM[0] |= 1
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """Sorted hashes of each text's distinct shingles; a shorter text is one shingle."""
     data, at = buffers(texts)
-    words = find_words(_LOWER[data], at)
+    words = find_words(LOWER[data], at)
     hashes, first = window_hashes(words, SHINGLE_WORDS)
     cuts = np.searchsorted(first, words.bounds)
     sets = [np.unique(hashes[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]

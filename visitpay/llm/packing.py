@@ -21,6 +21,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from visitpay.llm.bpe import byte_characters
 from visitpay.llm.tables import stored
@@ -43,6 +44,23 @@ def byte_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def slow_encoder(path: str) -> Tokenizer:
+    """The ``tokenizers`` library's own encoder, which takes any text."""
+    return Tokenizer.from_file(path)
+
+
+def token_ids(path: str, text: str, special: bool = True) -> np.ndarray:
+    """Ids of a text; with ``special``, the special tokens' own strings become those tokens."""
+    try:
+        return byte_encoder(path).encode_to_numpy(text, allowed_special="all" if special else set(),
+                                                  disallowed_special=())
+    except ValueError:  # its regular expression gives up on about a million white-space characters
+        coder = slow_encoder(path)
+        coder.encode_special_tokens = not special
+        return np.array(coder.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def tokenized_pieces(docs: DataFrame, path: str, max_length: int, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """Tokenize every document and cut it into pieces of at most ``max_length`` tokens.
@@ -55,13 +73,11 @@ def tokenized_pieces(docs: DataFrame, path: str, max_length: int, id_col: str =
     kind = rows.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = byte_encoder(path)
         for batch in batches:
             for block in blocks(batch, "text"):
                 out = []
                 for row, text in enumerate(block["text"].to_pylist()):
-                    ids = np.append(coder.encode_to_numpy(text, allowed_special="all"),
-                                    SEPARATOR).astype("<u4")
+                    ids = np.append(token_ids(path, text), SEPARATOR).astype("<u4")
                     starts = [0, *range(len(ids) % max_length or max_length, len(ids), max_length)]
                     out += [(row, piece, start, end - start, zlib.crc32(ids[start:end].tobytes()))
                             for piece, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)]))]

@@ -1,8 +1,8 @@
 """Vectorised word splitting and hashing over Arrow text columns.
 
-A word is a run of characters other than space and ``\\x09``-``\\x0D``.  These
-functions work on the UTF-8 bytes of many texts at once with numpy, so a word
-costs a few nanoseconds and no Python object.
+A word is a run of characters other than space and ``\\x09``-``\\x0D``, unless a caller
+names other characters that separate words.  These functions work on the UTF-8 bytes of
+many texts at once with numpy, so a word costs a few nanoseconds and no Python object.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 1 << 21
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Every byte as it stands once A-Z are lower-cased.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[0x41:0x5B] += 0x20
 
 _BYTE = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -97,9 +100,9 @@ class Words(NamedTuple):
         return np.diff(self.bounds)
 
 
-def find_words(data: np.ndarray, at: np.ndarray) -> Words:
+def find_words(data: np.ndarray, at: np.ndarray, separators: np.ndarray = SPACE) -> Words:
     """Words of the texts whose bytes are ``data[at[i]:at[i + 1]]``."""
-    space = SPACE[data]
+    space = separators[data]
     before = np.empty(len(data) + 1, bool)
     before[0] = True
     before[1:] = space
