@@ -10,9 +10,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from visitpay.llm import (bpe, classifier, exact_duplicates, licenses, near_duplicates, packing,
+from visitpay.llm import (bloom, bpe, classifier, exact_duplicates, licenses, near_duplicates, packing,
                           quality_rules, repeated_passages)
 from visitpay.llm.components import connected_components
 
@@ -172,6 +173,16 @@ def test_quality_rules(docs, texts, spark):
         assert row["kept"] == (not failed and row["score"] >= quality_rules.MIN_SCORE)
 
 
+@pytest.mark.parametrize("filter_words", [1, 1 << 20])
+def test_trusted_counts_are_exact_however_full_the_filter(docs, spark, monkeypatch, filter_words):
+    monkeypatch.setattr(bloom, "MAX_WORDS", filter_words)
+    rows = docs.select(F.col("doc_id").alias("id"), "text")
+    ids = spark.createDataFrame([(i,) for i in range(1, 300, 6)] + [(1,), (-5,), (None,)], "id long")
+    expected = quality_rules.bucket_counts(rows.join(ids, "id", "left_semi").select("text"))
+    assert expected.sum() > 1000
+    assert (quality_rules.counts_of_ids(rows, ids) == expected).all()
+
+
 def test_classifier_separates_shouting_from_prose(spark):
     pick = random.Random(3)
     say = lambda: ["".join(pick.choices("abcdefg", k=5)) for _ in range(30)]

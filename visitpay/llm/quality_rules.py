@@ -11,9 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitpay.llm.bloom import BloomFilter, build_filter
+from visitpay.llm.tables import stored
 from visitpay.llm.words import (SPACE, Words, blocks, buffers, find_words, mix, span_hashes,
                                 sum_by_text, window_hashes)
 
@@ -23,8 +25,6 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_SCORE = -0.1
-# Size of the bitmap that finds trusted documents, 8 MB.
-SLOTS = 1 << 26
 
 _IS_SYMBOL = np.zeros(256, bool)
 _IS_SYMBOL[[ord(c) for c in SYMBOLS]] = True
@@ -80,12 +80,17 @@ def text_counts(data: np.ndarray, at: np.ndarray, words: Words) -> dict[str, np.
             "n_repeat_words": sum_by_text(covered, words.bounds)}
 
 
-def bucket_counts(rows: DataFrame) -> np.ndarray:
-    """How often each bucket occurs in the column ``text`` of all rows."""
+def bucket_counts(rows: DataFrame, known: BloomFilter | None = None) -> np.ndarray:
+    """How often each bucket occurs in the column ``text`` of all rows.
+
+    With ``known``, only rows count whose ``hash`` it may hold.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(BUCKETS, np.int64)
         for batch in batches:
+            if known is not None:
+                batch = batch.filter(pa.array(known.may_hold(batch["hash"].to_numpy().view(np.uint64))))
             for block in blocks(batch, "text"):
                 bucket, _ = ngram_buckets(find_words(*buffers(block["text"])))
                 found += np.bincount(bucket, minlength=BUCKETS)
@@ -93,36 +98,31 @@ def bucket_counts(rows: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"bucket": seen, "n": found[seen]})
 
     totals = np.zeros(BUCKETS)
-    for row in (rows.select("text").mapInArrow(count, "bucket long, n long")
+    for row in (rows.mapInArrow(count, "bucket long, n long")
                 .groupBy("bucket").agg(F.sum("n").alias("n")).collect()):  # at most BUCKETS rows
         totals[row["bucket"]] = row["n"]
     return totals
 
 
-def _slot(ident: str) -> Column:
-    return F.pmod(F.xxhash64(ident), F.lit(SLOTS))
-
+def counts_of_ids(rows: DataFrame, ids: DataFrame) -> np.ndarray:
+    """Bucket counts of the ``rows`` whose ``id`` is in ``ids`` (column ``id`` of the same type).
 
-def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``rows`` whose ``id`` is in ``ids`` (column ``id`` of the same type).
-
-    A bitmap of the ids' hashes, of a fixed size, sorts most other rows out where they
-    are read, so that the join shuffles few texts that it then drops.
+    No text is shuffled to find them: a Bloom filter picks the rows where they are read,
+    and what the few false matches add, which a join of ids alone reveals, is taken off.
     """
-    taken = np.zeros(SLOTS // 64, np.int64)
-    words = (ids.where("id is not null").select(_slot("id").alias("slot"))
-             .groupBy(F.expr("slot div 64").alias("word"))
-             .agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")).toArrow())
-    taken[words["word"].to_numpy()] = words["bits"].to_numpy()
+    keys = ids.where("id is not null").select(F.xxhash64("id").alias("hash"), F.lit(0).alias("shard")).distinct()
+    known = build_filter(keys, {0: keys.count()})
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, "text"):
-                slot = block["slot"].to_numpy()
-                yield block.filter(pa.array(taken[slot // 64] >> (slot % 64) & 1 == 1))
+            held = known.may_hold(batch["hash"].to_numpy().view(np.uint64))
+            yield batch.select(["id"]).filter(pa.array(held))
 
-    slotted = rows.select("id", "text", _slot("id").alias("slot"))
-    return slotted.mapInArrow(likely, slotted.schema).join(ids, "id", "left_semi")
+    named = rows.where("id is not null").withColumn("hash", F.xxhash64("id"))
+    taken = named.select("id", "hash").mapInArrow(likely, named.select("id").schema)
+    wrong = stored(taken.join(ids, "id", "left_anti").distinct(), "false-matches")
+    return (bucket_counts(named.select("text", "hash"), known)
+            - bucket_counts(named.join(wrong, "id", "left_semi").select("text")))
 
 
 def bucket_log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
@@ -136,7 +136,7 @@ def bucket_log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     ids = trusted.select(F.col(trusted.columns[0]).cast(rows.schema["id"].dataType).alias("id"))
-    raw, target = bucket_counts(rows), bucket_counts(rows_with_ids(rows, ids))
+    raw, target = bucket_counts(rows.select("text")), counts_of_ids(rows, ids)
     expected = raw * (target.sum() / max(1, raw.sum()))
     return np.log((target + smoothing) / (expected + smoothing))
 
