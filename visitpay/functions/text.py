@@ -60,6 +60,13 @@ def email_line(doctor: Column, amount: Column) -> Column:
                     money_text(amount), F.lit("\n"))
 
 
+def one_edit_shorter(text: Column) -> Column:
+    """Every text that is ``text`` without one of its characters, as an array."""
+    places = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(F.array().cast("array<int>"))
+    return F.transform(places, lambda at: F.concat(F.substring(text, F.lit(1), at - 1),
+                                                   F.substring(text, at + 1, F.length(text))))
+
+
 def fold_text(name: str) -> str:
     """Trim, collapse inner white space, strip accents (NFD marks), lower-case."""
     collapsed = " ".join(name.split())

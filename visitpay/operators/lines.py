@@ -32,8 +32,8 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
     return raw.select(*S.RAW_VISIT_COLUMNS).distinct()
 
 
-def type_lines(raw: DataFrame) -> DataFrame:
-    """Type raw lines as they are (no de-duplication)."""
+def type_lines(raw: DataFrame, *keep: str) -> DataFrame:
+    """Type raw lines as they are (no de-duplication); further columns named stay."""
     date = parse_date(F.col("performed_on"))
     return raw.select(
         "src_file", "src_row", "doctor", "site", "study", "visit_type",
@@ -41,7 +41,7 @@ def type_lines(raw: DataFrame) -> DataFrame:
         service_month(date).alias("month"),
         "participant_id", "visit_desc",
         parse_fee(F.col("fee")).alias("fee"),
-        "sent", "confirmed", "loaded_at")
+        "sent", "confirmed", "loaded_at", *keep)
 
 
 def type_visit_lines(raw: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitpay.functions.text import fold_name, sorted_distinct_concat
+from visitpay.functions.text import fold_name, one_edit_shorter, sorted_distinct_concat
 
 IDENTITY = ["cpf", "company_name", "cnpj"]
 
@@ -99,3 +99,57 @@ def conflicting_names(registry: DataFrame) -> DataFrame:
     """Registered names with more than one identity (stops a strict payout)."""
     return registry_conflicts(registry).select("doctor")
 
+
+def reduced_identities(registry: DataFrame, *group: str) -> DataFrame:
+    """Distinct identities of each name, with tax ids reduced to their digits.
+
+    A tax id without digits is null.  ``group`` columns, such as a load time, stay.
+    """
+    digits = lambda c: F.nullif(F.regexp_replace(c, "[^0-9]", ""), F.lit("")).alias(c)
+    return (registry.where(F.col("doctor").isNotNull())
+            .select(*group, "doctor", digits("cpf"), "company_name", digits("cnpj")).distinct())
+
+
+def single_identities(identities: DataFrame, *group: str) -> DataFrame:
+    """Per ``group``: its identity and ``status`` registered, or conflict if it has several."""
+    single = F.col("_ids") == 1
+    return (identities.groupBy(*group).agg(F.count(F.lit(1)).alias("_ids"),
+                                           *[F.first(c).alias(f"_{c}") for c in IDENTITY])
+            .select(*group, F.when(single, "registered").otherwise("conflict").alias("status"),
+                    *[F.when(single, F.col(f"_{c}")).alias(c) for c in IDENTITY]))
+
+
+def registry_changes(loads: DataFrame, totals: DataFrame, earlier, later) -> DataFrame:
+    """Identities that only one of two registry loads gives a doctor who is in both."""
+    moment = lambda m: F.lit(m).cast("timestamp_ntz") if not hasattr(m, "isNotNull") else m
+    is_later = F.col("loaded_at") == moment(later)
+    both = loads.where(is_later | (F.col("loaded_at") == moment(earlier))).withColumn("_later", is_later)
+    ids = reduced_identities(both, "_later")
+    in_loads = Window.partitionBy("doctor")
+    seen = (ids.groupBy("doctor", *IDENTITY)
+            .agg(F.count(F.lit(1)).alias("_loads"), F.max("_later").alias("_new"), F.min("_later").alias("_in_later"))
+            .withColumn("_both", F.max("_new").over(in_loads) & ~F.min("_in_later").over(in_loads)))
+    return (seen.where("_both and _loads = 1").join(totals.select("doctor", "amount_due"), "doctor", "left")
+            .select("doctor", F.when(F.col("_new"), "new").otherwise("old").alias("change"), *IDENTITY, "amount_due"))
+
+
+def payee_registry_matches(payees: DataFrame, registry: DataFrame, max_edits: int) -> DataFrame:
+    """Registered names within ``max_edits`` edits of each payee (``doctor``, ``amount_due``).
+
+    Names are compared folded.  Two texts that few edits set apart become equal when each
+    loses as many characters, so both sides are indexed under all their shortened forms
+    and hash-joined on them; the edit distance then confirms the pairs.
+    """
+    def forms(names: DataFrame, name: str) -> DataFrame:
+        shorter = F.array(name)
+        for _ in range(max_edits):
+            shorter = F.array_distinct(F.concat(shorter, F.flatten(F.transform(shorter, one_edit_shorter))))
+        return names.select(name).distinct().select(name, F.explode(shorter).alias("form"))
+
+    payees = payees.withColumn("_payee", fold_name("doctor"))
+    names = registered_names(registry).select(F.col("doctor").alias("registered_name"),
+                                              fold_name("doctor").alias("_name"))
+    near = (forms(payees, "_payee").join(forms(names, "_name"), "form").select("_payee", "_name").distinct()
+            .withColumn("edits", F.levenshtein("_payee", "_name")).where(F.col("edits") <= max_edits))
+    return (payees.join(near, "_payee").join(names, "_name")
+            .select("doctor", "registered_name", "edits", "amount_due"))

@@ -298,6 +298,23 @@ def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
                                         tables.read_registry(spark, data_dir))
 
 
+def registry_changes(spark: SparkSession, data_dir: str, earlier: dt.datetime | str | None = None,
+                     later: dt.datetime | str | None = None) -> DataFrame:
+    """Tax identities that changed between two registry loads (default: the last two)."""
+    loads = tables.read_registry_loads(spark, data_dir)
+    latest = loads.agg(F.max("loaded_at")).scalar() if later is None else later
+    before = loads.where(F.col("loaded_at") < latest).agg(F.max("loaded_at")).scalar() \
+        if earlier is None else earlier
+    return registry.registry_changes(loads, doctor_totals(spark, data_dir), before, latest)
+
+
+def payee_registry_matches(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    """For each payee missing from the registry, the registered names spelled almost the same."""
+    known = tables.read_registry(spark, data_dir)
+    payees = doctor_totals(spark, data_dir).join(registry.registered_names(known), "doctor", "left_anti")
+    return registry.payee_registry_matches(payees.select("doctor", "amount_due"), known, max_edits)
+
+
 # Flag changes ---------------------------------------------------------------
 
 def apply_flag_updates(spark: SparkSession, data_dir: str,

@@ -33,6 +33,9 @@ REGISTRY_SCHEMA = T.StructType([
     T.StructField("cnpj", T.StringType()),
 ])
 
+REGISTRY_LOAD_SCHEMA = T.StructType([T.StructField("loaded_at", T.TimestampNTZType()),
+                                     *REGISTRY_SCHEMA.fields])
+
 FLAG_UPDATE_SCHEMA = T.StructType([
     T.StructField("update_id", T.LongType()),
     T.StructField("src_file", T.StringType()),

@@ -30,6 +30,11 @@ def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, table_path(data_dir, "doctor_registry"), S.REGISTRY_SCHEMA)
 
 
+def read_registry_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry as it stood at each load (``registry_loads``)."""
+    return _read(spark, table_path(data_dir, "registry_loads"), S.REGISTRY_LOAD_SCHEMA)
+
+
 def read_flag_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later changes to a line's sent or confirmed flag (``visit_flag_updates``)."""
     return _read(spark, table_path(data_dir, "visit_flag_updates"), S.FLAG_UPDATE_SCHEMA)
