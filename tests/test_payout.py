@@ -42,7 +42,8 @@ def test_archive_members_and_text(spark, scratch):
     assert dict(davi.rows(S.SUMMARY_SHEET))[2] == {6: "Total a pagar:", 7: "0"}
     rejects = sorted((r.src_row, r.reason) for r in result.rejects.collect())
     assert rejects == [(9, "site"), (11, "month")]
-    assert not os.listdir(os.path.join(scratch, "out", "archives", "_staging"))
+    assert not [name for _, folders, files in os.walk(scratch) for name in [*folders, *files]
+                if name == "_staging" or name.endswith(".part")]
 
 
 def test_rerun_gives_same_bytes(spark, scratch):

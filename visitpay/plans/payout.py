@@ -19,6 +19,7 @@ from visitpay.functions.text import statement_name
 from visitpay.operators import lines, registry, summary
 from visitpay.session import job_output, join_path
 from visitpay.sinks import archives, statements
+from visitpay.sinks.files import staging_folder
 from visitpay.sources import tables
 
 
@@ -62,7 +63,8 @@ def run_payout(payable: DataFrame, run_date=None, n_bundles: int = 1,
     Writes under ``out_dir``: ``payable`` (the lines paid from), ``rejects``,
     ``statements/`` (one workbook per doctor), ``archives/`` (one ZIP per
     bundle) and the ``members`` and ``archive_files`` manifests.  Archive and
-    statement files are replaced atomically, so a rerun leaves the same files.
+    statement files are replaced atomically, so a rerun leaves the same files, and a
+    stopped run leaves no partial one.
     """
     spark = payable.sparkSession
     out = job_output(spark, "payout", out_dir)
@@ -80,14 +82,14 @@ def run_payout(payable: DataFrame, run_date=None, n_bundles: int = 1,
                                      summary.payable_detail_lines(stored),
                                      totals.select("doctor", "file_name", "amount_due"))
     statement_dir = join_path(out, "statements")
-    rendered = _write(statements.render_statements(rows, statement_dir),
-                      join_path(out, "statement_files"))
-
     members = _write(archives.archive_members(totals, n_bundles), join_path(out, "members"))
     emails = archives.email_texts(totals, n_bundles)
-    packed = _write(archives.write_archives(members, statement_dir, emails,
-                                            join_path(out, "archives")),
-                    join_path(out, "archive_files"))
+    with staging_folder(spark, out) as staging:
+        rendered = _write(statements.render_statements(rows, statement_dir, staging),
+                          join_path(out, "statement_files"))
+        packed = _write(archives.write_archives(members, statement_dir, emails,
+                                                join_path(out, "archives"), staging),
+                        join_path(out, "archive_files"))
     return PayoutResult(out, members, rendered, packed, rejects)
 
 
@@ -175,8 +177,9 @@ def statement_workbooks(spark: SparkSession, data_dir: str, run_date=None,
     rows = statements.statement_rows(summary.payment_summary(stored),
                                      summary.payable_detail_lines(stored),
                                      totals.select("doctor", "file_name", "amount_due"))
-    rendered = _write(statements.render_statements(rows, join_path(out, "statements")),
-                      join_path(out, "statement_files"))
+    with staging_folder(spark, out) as staging:
+        rendered = _write(statements.render_statements(rows, join_path(out, "statements"), staging),
+                          join_path(out, "statement_files"))
     return rendered.select("doctor", "file_name", "summary_rows", "detail_rows", "amount_due")
 
 
@@ -212,8 +215,9 @@ def reissue_doctor_statement(spark: SparkSession, data_dir: str, doctor: str | N
     ps = summary.payment_summary(stored)
     rows = statements.statement_rows(ps, summary.payable_detail_lines(stored),
                                      totals.select("doctor", "file_name", "amount_due"))
-    _write(statements.render_statements(rows, join_path(out, "statements")),
-           join_path(out, "statement_files"))
+    with staging_folder(spark, out) as staging:
+        _write(statements.render_statements(rows, join_path(out, "statements"), staging),
+               join_path(out, "statement_files"))
     return summary.summary_with_total(ps, totals)
 
 

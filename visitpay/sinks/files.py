@@ -8,11 +8,15 @@ task replaces the earlier attempt's result with identical bytes.
 
 from __future__ import annotations
 
+import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow.fs as pafs
+from pyspark.sql import SparkSession
 
-from visitpay.session import local_path
+from visitpay.session import job_output, local_path
 
 
 def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
@@ -72,13 +76,46 @@ class _Stream:
         self._native.close()
 
 
+def _store(uri: str) -> str | int:
+    """What two locations share if a file can be moved from one to the other."""
+    _, path = filesystem(uri)
+    if "://" in uri and not uri.startswith("file:"):
+        return "/".join(uri.split("/", 3)[:3])
+    while not os.path.exists(path):
+        path = os.path.dirname(path)
+    return os.stat(path).st_dev
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, out_dir: str) -> Iterator[str]:
+    """A folder of this run alone for files that are not complete yet.
+
+    It lies in the session's shared folder, so that a run stopped half way leaves no partial
+    file in ``out_dir``; only where files can't be moved from there, it is in ``out_dir``.
+    What killed tasks left in it is removed when the run ends.
+    """
+    folder = job_output(spark, "staging")
+    if _store(folder) != _store(out_dir):
+        folder = join(out_dir, f"_staging/{uuid.uuid4().hex}")
+    fs, path = filesystem(folder)
+    fs.create_dir(path, recursive=True)
+    try:
+        yield folder
+    finally:
+        fs.delete_dir(path)
+
+
 class AtomicFile:
-    """Context manager: an output stream whose file appears only on success."""
+    """Context manager: an output stream whose file appears only on success.
+
+    Until then, the file is in the folder ``staging``, by default one within ``folder``.
+    """
 
-    def __init__(self, folder: str, name: str):
+    def __init__(self, folder: str, name: str, staging: str | None = None):
         self.fs, self.folder = filesystem(folder)
         self.final = join(self.folder, name)
-        staging = join(self.folder, "_staging")
+        staging = join(self.folder, "_staging") if staging is None else filesystem(staging)[1]
+        self.fs.create_dir(self.folder, recursive=True)
         self.temp = join(staging, f"{attempt_tag()}.part")
         self.fs.create_dir(staging, recursive=True)
         self.stream = None
