@@ -35,14 +35,11 @@ def number_rows(df: DataFrame, order_cols: list[str], out: str) -> DataFrame:
 
 def number_in_groups(df: DataFrame, group_col: str, order_cols: list[str], out: str) -> DataFrame:
     """Number each group's rows 1.. by ``order_cols``; ``group_col`` must not be null."""
-    numbered = number_rows(df, [group_col, *order_cols], out)
-    first = numbered.groupBy(group_col).agg(F.min(out).alias("_first"))
-    return (numbered.join(first, group_col)
-            .withColumn(out, F.col(out) - F.col("_first") + 1).drop("_first"))
+    return restart_in_groups(number_rows(df, [group_col, *order_cols], out), group_col, out, out)
 
 
-def number_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
-                  out: str) -> DataFrame:
-    """``row_number`` per group, for groups of bounded size."""
-    w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    return df.withColumn(out, F.row_number().over(w).cast("long"))
+def restart_in_groups(numbered: DataFrame, group_col: str, number: str, out: str) -> DataFrame:
+    """Turn numbers that run through one group after the other into numbers 1.. in each."""
+    first = numbered.groupBy(group_col).agg(F.min(number).alias("_first"))
+    return (numbered.join(first, group_col)
+            .withColumn(out, F.col(number) - F.col("_first") + 1).drop("_first"))

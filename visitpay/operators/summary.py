@@ -17,7 +17,7 @@ from visitpay import schema as S
 from visitpay.functions.money import ratio_half_up
 from visitpay.functions.text import ordered_concat
 from visitpay.operators.lines import keys_complete, paid_lines, position_block
-from visitpay.operators.numbering import number_in_groups, number_rows, number_within
+from visitpay.operators.numbering import number_in_groups, number_rows, restart_in_groups
 
 KEYS = S.SUMMARY_KEYS
 # Line order inside one summary group (the six keys are constant there).
@@ -109,26 +109,18 @@ SUMMARY_WITH_TOTAL_COLUMNS = ["doctor", "row_in_doctor", "is_total", "site", "st
 def summary_with_total(summary: DataFrame, totals: DataFrame) -> DataFrame:
     """Summary rows plus a ``Total a pagar:`` row closing each doctor's block.
 
-    The total rows are numbered together with the summary rows (they sort
-    last within their doctor), so no separate count of summary rows is needed.
+    ``seq`` already orders the rows, so a row's place follows from its doctor's first
+    ``seq`` and no row with its lists has to be sorted again.
     """
-    lines = summary.select("doctor", F.lit(False).alias("is_total"),
-                           "site", "study", "month", "visit_type", "fee", "quantity",
-                           "total", "visits", "participants",
-                           F.lit(None).cast("string").alias("label"), "seq")
-    footer = totals.select("doctor", F.lit(True).alias("is_total"),
-                           *[F.lit(None).cast("string").alias(c)
-                             for c in ("site", "study", "month", "visit_type")],
-                           F.lit(None).cast(S.FEE_TYPE).alias("fee"),
-                           F.lit(None).cast("long").alias("quantity"),
-                           F.col("amount_due").alias("total"),
-                           F.lit(None).cast("string").alias("visits"),
-                           F.lit(None).cast("string").alias("participants"),
-                           F.lit(S.TOTAL_LABEL).alias("label"),
-                           F.lit(None).cast("long").alias("seq"))
-    numbered = number_within(lines.unionByName(footer), ["doctor"],
-                             ["is_total", "seq"], "row_in_doctor")
-    return numbered.select(*SUMMARY_WITH_TOTAL_COLUMNS)
+    blocks = summary.groupBy("doctor").agg(F.min("seq").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    lines = summary.join(blocks, "doctor").select(
+        "doctor", (F.col("seq") - F.col("_first") + 1).alias("row_in_doctor"), F.lit(False).alias("is_total"),
+        *SUMMARY_WITH_TOTAL_COLUMNS[3:-1], F.lit(None).cast("string").alias("label"))
+    values = {"row_in_doctor": F.coalesce("_rows", F.lit(0)) + 1, "is_total": F.lit(True),
+              "total": F.col("amount_due"), "label": F.lit(S.TOTAL_LABEL), "doctor": F.col("doctor")}
+    footer = totals.join(blocks, "doctor", "left").select(
+        *[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in lines.schema.fields])
+    return lines.unionByName(footer)
 
 
 def summary_merge_ranges(summary: DataFrame) -> DataFrame:
@@ -138,7 +130,7 @@ def summary_merge_ranges(summary: DataFrame) -> DataFrame:
     key to its left repeat is exactly the set of rows sharing that key prefix:
     one grouping set per column gives every range.
     """
-    rows = number_within(summary, ["doctor"], ["seq"], "_r").withColumn(
+    rows = restart_in_groups(summary.select(*KEYS[:5], "seq"), "doctor", "seq", "_r").withColumn(
         "_sheet_row", (F.col("_r") + 1).cast("int"))
     prefixes = [[F.col(c) for c in KEYS[:i + 1]] for i in range(5)]
     grouped = (rows.groupingSets(prefixes, *KEYS[:5])
