@@ -56,3 +56,23 @@ def test_copies_are_dropped_whatever_their_ids(spark):
                         (corpus_pipeline.drop_near_copies, [(1, text("a"))])):
         found = [tuple(r) for r in stage(spark, docs, "").collect()]
         assert sorted(found, key=str) == sorted([*left, (None, text("n")), (None, text("m"))], key=str)
+
+
+def test_stages_bear_odd_texts_empty_tables_and_clashing_columns(spark, scratch):
+    passage = " ".join(f"p{i}" for i in range(80))
+    rows = [(1, passage, 1, "x", 2.0, 3), (2, f"{passage} end", 1, "x", 2.0, 3), (3, None, 1, "x", 2.0, 3),
+            (4, "", 1, "x", 2.0, 3), (5, "word " * 60_000, None, None, None, None), (5, "one", 1, "x", 2.0, 3)]
+    layout = "doc_id long, text string, n_removed int, _row string, other0 double, _at int"
+    spark.createDataFrame([(1, 1), (4, 0)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    for name, data in (("rows", rows), ("none", [])):
+        spark.createDataFrame(data, layout).write.parquet(f"{scratch}/{name}")
+        docs = spark.read.parquet(f"{scratch}/{name}")
+        for _, stage in corpus_pipeline.STAGES[1:-1]:
+            assert stage(spark, docs, scratch).schema == docs.schema
+        cut = corpus_pipeline.cut_repeated_passages(spark, docs, scratch).collect()
+        assert {r["text"] for r in cut} == ({passage, "end", None, "", "word " * 60_000, "one"} if data else set())
+        assert all(r["n_removed"] == (None if r["text"] == "word " * 60_000 else 1) for r in cut)
+        corpus_pipeline.drop_low_quality(spark, docs, scratch).count()
+        corpus_pipeline.drop_near_copies(spark, docs, scratch).count()
+        packed = corpus_pipeline.pack_sequences(spark, docs, scratch)
+        assert packed.count() >= len(data)

@@ -30,6 +30,8 @@ from visitpay.llm.words import blocks, sum_by_text
 
 # Pairs whose counts every task holds, 17 bytes each.
 FREQUENT_PAIRS = 1 << 20
+# Text that is aligned at a time.
+BLOCK_BYTES = 1 << 19
 
 
 @lru_cache(maxsize=2)
@@ -108,7 +110,7 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_col: str =
         spelled = [f"{i}{mark}" for mark in (",", "|", ";") for i in range(max(len(a_bytes), len(b_bytes)))]
         width = len(spelled) // 3
         for batch in batches:
-            for block in blocks(batch, "text"):
+            for block in blocks(batch, "text", BLOCK_BYTES):
                 a_ids, b_ids = [], []
                 for text in block["text"].to_pylist():
                     a = token_ids(byte_path, " " + text, special=False) if text else np.zeros(0, np.uint32)

@@ -145,6 +145,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                   at.values.to_numpy() if at.is_valid else None, window, in_place)
                         for text, at in zip(block[text_col], block["_at"])]
                 texts, counts, removed = zip(*done)
+                if in_place:
+                    texts = [t if given.is_valid else None for t, given in zip(texts, block[text_col])]
                 counted = {"n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
                 columns = {c: block[c] for c in names}
                 columns[text_col] = pa.array(texts, pa.binary()).cast(block[text_col].type)
