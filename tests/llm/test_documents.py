@@ -244,6 +244,19 @@ def test_bpe_equals_the_tokenizers_library(docs, texts):
         assert found[i]["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_bpe_encodes_very_long_words():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, coder, pick = Tokenizer.from_file(path), bpe.WordBpe(path), random.Random(5)
+    letters = lambda alphabet, n: "".join(pick.choices(alphabet, k=n))
+    texts = [letters("etaoinshrdlu", 1_000_000), "a" * 5_001, letters("ab", 4_000), letters("éßñæ語", 3_000),
+             "!" * 2_001, "x" * bpe.LONG_WORD + " " + "x" * (bpe.LONG_WORD + 1)]
+    for text, ids in zip(texts, coder.encode(texts)):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    for n in range(1, 40):  # both ways agree on short words too
+        word = letters("thein", n).encode()
+        assert coder.merge_long(word) == next(coder.merge([word]))
+
+
 def test_pieces_hold_the_tokenizers_library_ids(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library, found = Tokenizer.from_file(path), defaultdict(list)

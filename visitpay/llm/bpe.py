@@ -3,6 +3,9 @@
 The symbols of many distinct words lie in one flat array.  Each round finds the ranks of
 all neighbouring pairs by binary search over the sorted pair keys and merges every
 word's lowest-ranked pair.  Distinct words are encoded once and remembered.
+
+A word needs about as many rounds as it has different merges, so very long words leave
+the rounds and take their pairs from a priority queue instead.
 """
 
 from __future__ import annotations
@@ -10,7 +13,8 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +27,8 @@ from visitpay.llm.words import blocks
 
 # Distinct runs of text that a Python worker remembers, about 120 bytes each.
 REMEMBERED = 700_000
+# Words of more bytes than this are merged one pair at a time.
+LONG_WORD = 2_000
 _CHUNK = re.compile(r"[^ \t-\r]+")
 _ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+")
 
@@ -101,6 +107,40 @@ class WordBpe:
         ends = (np.cumsum(np.bincount(word)) * 4).tolist()
         return (ids[a:b] for a, b in zip([0, *ends], ends))
 
+    @cached_property
+    def pair_ranks(self) -> dict[int, int]:
+        return dict(zip(self.keys.tolist(), self.rank.tolist()))
+
+    def merge_long(self, word: bytes) -> bytes:
+        """Token ids of one word, as :meth:`merge` gives them, in time n log n."""
+        data = np.frombuffer(word, np.uint8)
+        start = np.append(self.inner[data[:-1]], self.final[data[-1]])
+        n, none = len(start), len(self.merged)
+        key = start[:-1] * self.size + start[1:]
+        at = np.minimum(np.searchsorted(self.keys, key), none - 1)
+        # The rank of the pair that begins at each symbol; ``none`` where it can't be merged.
+        first = np.append(np.where(self.keys[at] == key, self.rank[at], none), none)
+        known = np.flatnonzero(first < none)
+        queue = np.sort(first[known] * n + known).tolist()  # a sorted list is a heap
+        symbols, rank, merged = start.tolist(), first.tolist(), self.merged.tolist()
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        while queue:
+            lowest, i = divmod(heappop(queue), n)
+            if rank[i] != lowest:
+                continue  # one of its symbols was merged since
+            gone = after[i]
+            symbols[i], after[i] = merged[lowest], after[gone]
+            symbols[gone], rank[gone], rank[i] = -1, none, none
+            if after[i] < n:
+                before[after[i]] = i
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and b < n:
+                    rank[a] = self.pair_ranks.get(symbols[a] * self.size + symbols[b], none)
+                    if rank[a] < none:
+                        heappush(queue, rank[a] * n + a)
+        ids = np.array(symbols, np.int32)
+        return ids[ids >= 0].tobytes()
+
     def split(self, chunk: str) -> list[str]:
         """Normalised words of a run of text without white space."""
         if chunk.isascii():
@@ -120,9 +160,11 @@ class WordBpe:
                             for word in ([part] if part in self.special else self.split(part))]
         if len(self.word_ids) > REMEMBERED // 4:
             self.word_ids = dict(self.special_ids)
-        words = list(set().union(*parts.values()) - self.word_ids.keys())
+        coded = {w: w.encode() for w in set().union(*parts.values()) - self.word_ids.keys()}
+        self.word_ids.update((w, self.merge_long(b)) for w, b in coded.items() if len(b) > LONG_WORD)
+        words = [w for w, b in coded.items() if len(b) <= LONG_WORD]
         if words:
-            self.word_ids.update(zip(words, self.merge([w.encode() for w in words])))
+            self.word_ids.update(zip(words, self.merge([coded[w] for w in words])))
         ids = self.word_ids.__getitem__
         self.known.update((chunk, ids(found[0]) if len(found) == 1 else b"".join(map(ids, found)))
                           for chunk, found in parts.items())
