@@ -42,6 +42,12 @@ def column_index(letters: str) -> int:
     return n - 1
 
 
+def cell_column(ref: str | None, default: int) -> int:
+    """Column of a cell from its reference (``B7``), or ``default`` where it has none."""
+    m = _CELL_REF.match(ref) if ref else None
+    return column_index(m.group(1)) if m else default
+
+
 def number_text(raw: str) -> str:
     """Shortest plain decimal text of a stored number: ``451``, ``150.5``.
 
@@ -122,6 +128,10 @@ class Workbook:
     def sheet_names(self) -> list[str]:
         return [name for name, _ in self._sheets]
 
+    def sheet_part(self, sheet_name: str) -> str:
+        """Name of the archive member that holds a sheet."""
+        return dict(self._sheets)[sheet_name]
+
     def _read_workbook(self, names):
         if "xl/workbook.xml" not in names:
             raise DamagedWorkbook("no xl/workbook.xml part")
@@ -177,9 +187,8 @@ class Workbook:
 
     def rows(self, sheet_name: str) -> Iterator[tuple[int, dict[int, str]]]:
         """``(row_number, {column_index: text})`` for each non-empty row."""
-        path = dict(self._sheets)[sheet_name]
         try:
-            with self._zip.open(path) as f:
+            with self._zip.open(self.sheet_part(sheet_name)) as f:
                 next_row = 1
                 for _, elem in ET.iterparse(f):
                     if _local(elem.tag) != "row":
@@ -200,9 +209,7 @@ class Workbook:
         for cell in row_elem:
             if _local(cell.tag) != "c":
                 continue
-            ref = cell.get("r")
-            m = _CELL_REF.match(ref) if ref else None
-            col = column_index(m.group(1)) if m else next_col
+            col = cell_column(cell.get("r"), next_col)
             next_col = col + 1
             text = self._cell_text(cell)
             if text is not None:
