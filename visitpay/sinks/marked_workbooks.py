@@ -106,7 +106,7 @@ def mark_sent(content: bytes, rows: set[int], target) -> int:
             large = member.file_size > 1 << 30
             with old.open(member) as source, new.open(info, "w", force_zip64=large) as copy:
                 if member.filename == part and rows:
-                    marked += _CellWriter(source, copy, rows, column, S.CONFIRMED).copy()
+                    marked += _CellWriter(source, copy, rows, column, S.SENT).copy()
                 else:
                     shutil.copyfileobj(source, copy, _PIECE)
     return marked
