@@ -96,8 +96,10 @@ def shingles(text: str | None) -> set:
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 8])
-def test_near_duplicates(docs, texts, block):
+@pytest.mark.parametrize("block, short", [(near_duplicates.BLOCK, near_duplicates.SHORT_SET), (8, 4096),
+                                          (near_duplicates.BLOCK, 5), (60, 30)])
+def test_near_duplicates(docs, texts, block, short, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SHORT_SET", short)
     sets = {i: shingles(text) for i, text in texts.items()}
     group = {i: i for i in sets}
     for a in sorted(sets):
@@ -132,6 +134,25 @@ def test_large_families_meet_in_two_blocks_at_a_time(spark, monkeypatch):
     assert len(sizes) == 2 and max(sizes) < 3 * 40
 
 
+def test_long_documents_make_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SHORT_SET", 50)
+    rows = []
+    for i in range(100):
+        words = [f"w{k}" for k in range(190)]  # nearly four times the size of a short set
+        words[i] = f"x{i}"
+        rows.append((i, " ".join(words)))
+    sizes, links = [], near_duplicates._links
+
+    def measured(members, docs):
+        sizes.append(members.groupBy("bucket").count().agg({"count": "max"}).first()[0])
+        return links(members, docs)
+
+    monkeypatch.setattr(near_duplicates, "_links", measured)
+    found = by_id(near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), block=80))
+    assert {r["component_id"] for r in found.values()} == {0}
+    assert sizes[0] < 80 / 4 * 2.5
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i + 1, i) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (500, 500)]
     found = {r["id"]: r["component"] for r in connected_components(

@@ -6,6 +6,9 @@ sort out the pairs that can't be similar enough, and the others are compared on
 whole sets unless they are connected already.  Buckets over ``BLOCK`` members are dealt
 in blocks; what the blocks have not connected is then compared across them, two blocks
 at a time, so that no task lists the pairs of more than two blocks.
+
+Similar sets are of similar size, so long documents have buckets of their own, by size;
+the longer they are, the fewer make a block, and its sets fit in memory all the same.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitpay.llm.components import connected_components
@@ -28,6 +31,8 @@ SIMILAR_PERCENT = 75
 BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
 BLOCK = 2048
+# Sets up to this size share their buckets; each further level holds sets of twice the size.
+SHORT_SET = 4096
 # Of 128 minima, a pair at the threshold shares 96 on average and fewer than 74 in about
 # one case of 200,000.
 LEAST_EQUAL = 74
@@ -170,6 +175,11 @@ def _links(members: DataFrame, docs: DataFrame) -> DataFrame:
     return in_blocks(chosen.join(sets, "id")).mapInArrow(verify, f"a {kind}, b {kind}")
 
 
+def _level(size: Column) -> Column:
+    """Buckets of level 0 hold sets of ``SHORT_SET`` shingles at most, of level n 2^n times that."""
+    return F.greatest(F.ceil(F.log2(size / SHORT_SET)), F.lit(0)).cast("int")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     block: int = BLOCK) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least 75 % of their shingles.
@@ -185,14 +195,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = stored(sketch(rows), "sketches")
     usable = sketches.where("n_shingles > 0 and id is not null")
     classes = stored(usable.groupBy("digest").agg(F.min("id").alias("class"),
-                                                  F.min_by("bands", "id").alias("bands")), "classes")
-    banded = classes.select(F.col("class").alias("id"), F.posexplode("bands").alias("band", "value"))
-    banded = banded.select("id", "band", F.xxhash64("band", "value").alias("bucket"))
+                                                  F.min_by("bands", "id").alias("bands"),
+                                                  F.min("n_shingles").alias("size")), "classes")
+    # A set meets larger ones at their level: they have at most a third more shingles.
+    levels = F.array_distinct(F.array(_level(F.col("size")), _level(F.col("size") * 1.34)))
+    banded = (classes.select(F.col("class").alias("id"), "bands", F.explode(levels).alias("level"))
+              .select("id", "level", F.posexplode("bands").alias("band", "value")))
+    banded = banded.select("id", "band", "level", F.xxhash64("band", "value", "level").alias("bucket"))
     shared = label_runs(banded, [F.col("bucket"), F.col("id")], compare=["bucket"], key=["bucket"],
-                        ident="id", carry=["id", "band", "bucket"], name="buckets",
+                        ident="id", carry=["id", "band", "level", "bucket"], name="buckets",
                         drop=lambda first, size: size < 2).where("run_rows > 1")
-    parts = F.ceil(F.col("run_rows") / block)
-    members = stored(shared.withColumn("parts", parts).withColumn(
+    room = F.greatest(F.floor(block / F.pow(F.lit(2), "level")), F.lit(1))
+    members = stored(shared.withColumn("room", room).withColumn("parts", F.ceil(F.col("run_rows") / F.col("room"))).withColumn(
         "part", F.pmod(F.xxhash64("id"), "parts")), "bucket-members")
     signed = members.join(classes.select(F.col("class").alias("id"), "bands"), "id")
     in_block = F.when(F.col("parts") == 1, F.col("bucket")).otherwise(F.xxhash64("bucket", "part"))
@@ -204,9 +218,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         # Most members of a large bucket are in one group by now; the others, in blocks of
         # their own, visit every block.
         grouped = split.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
-        largest = (grouped.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"))
+        largest = (grouped.groupBy("bucket", "room", "group").agg(F.count(F.lit(1)).alias("n"))
                    .groupBy("bucket").agg(F.max_by("group", F.struct("n", "group")).alias("main"),
-                                          F.ceil((F.sum("n") - F.max("n")) / block).alias("visits"))
+                                          F.ceil((F.sum("n") - F.max("n")) / F.min("room")).alias("visits"))
                    .where("visits > 0"))
         dealt = grouped.join(largest, "bucket")
         every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))

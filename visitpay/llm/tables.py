@@ -26,18 +26,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 20_000
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 20_000, size: int = 1 << 26
                  ) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Regroup batches sorted by ``key`` (a long) so that no group is cut.
 
-    Yields a table of about ``rows`` rows and the bounds of its groups.
+    Yields a table of about ``rows`` rows or ``size`` bytes, whichever is less, and the
+    bounds of its groups.
     """
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
         held.append(batch)
-        if sum(b.num_rows for b in held) < rows:
+        if sum(b.num_rows for b in held) < rows and sum(b.nbytes for b in held) < size:
             continue
         table = pa.Table.from_batches(held)
         keys = table[key].to_numpy()
