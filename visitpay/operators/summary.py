@@ -26,21 +26,33 @@ _GROUP_LINE_ORDER = [c for c in S.LINE_ORDER if c not in ("src_file", *KEYS)]
 SUMMARY_COLUMNS = [*KEYS, "quantity", "total", "visits", "participants", "seq"]
 
 
-def summary_groups(paid: DataFrame) -> DataFrame:
-    """Summary rows without ``seq``: quantity, total and the ordered lists."""
-    partial = (paid.withColumn("_blk", position_block())
-               .groupBy(*KEYS, "src_file", "_blk")
-               .agg(F.count(F.lit(1)).alias("_q"),
-                    F.sum("fee").alias("_t"),
-                    ordered_concat("visit_desc", _GROUP_LINE_ORDER).alias("_v"),
-                    ordered_concat("participant_id", _GROUP_LINE_ORDER).alias("_p")))
-    return (partial.groupBy(*KEYS)
+BLOCK_KEYS = [*KEYS, "src_file", "_blk"]
+
+
+def summary_blocks(paid: DataFrame) -> DataFrame:
+    """Each group's lines of one source file and position block, already summed and listed."""
+    return (paid.withColumn("_blk", position_block())
+            .groupBy(*BLOCK_KEYS)
+            .agg(F.count(F.lit(1)).alias("_q"),
+                 F.sum("fee").alias("_t"),
+                 ordered_concat("visit_desc", _GROUP_LINE_ORDER).alias("_v"),
+                 ordered_concat("participant_id", _GROUP_LINE_ORDER).alias("_p")))
+
+
+def join_blocks(blocks: DataFrame) -> DataFrame:
+    """Summary rows without ``seq`` from the groups' blocks, in file and block order."""
+    return (blocks.groupBy(*KEYS)
             .agg(F.sum("_q").cast("long").alias("quantity"),
                  F.sum("_t").cast(S.AMOUNT_TYPE).alias("total"),
                  ordered_concat("_v", ["src_file", "_blk"]).alias("visits"),
                  ordered_concat("_p", ["src_file", "_blk"]).alias("participants")))
 
 
+def summary_groups(paid: DataFrame) -> DataFrame:
+    """Summary rows without ``seq``: quantity, total and the ordered lists."""
+    return join_blocks(summary_blocks(paid))
+
+
 def with_seq(summary: DataFrame) -> DataFrame:
     """Add ``seq``: 1.. by the six keys (text by code point, fee by value)."""
     return number_rows(summary, KEYS, "seq").select(*SUMMARY_COLUMNS)
