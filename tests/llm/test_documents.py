@@ -124,9 +124,9 @@ def test_large_families_meet_in_two_blocks_at_a_time(spark, monkeypatch):
             rows.append((len(rows), " ".join(words)))
     sizes, links = [], near_duplicates._links
 
-    def measured(members, docs):
+    def measured(members, docs, agreed=0):
         sizes.append(members.groupBy("bucket").count().agg({"count": "max"}).first()[0])
-        return links(members, docs)
+        return links(members, docs, agreed)
 
     monkeypatch.setattr(near_duplicates, "_links", measured)
     found = by_id(near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), block=40))
@@ -143,9 +143,9 @@ def test_long_documents_make_small_blocks(spark, monkeypatch):
         rows.append((i, " ".join(words)))
     sizes, links = [], near_duplicates._links
 
-    def measured(members, docs):
+    def measured(members, docs, agreed=0):
         sizes.append(members.groupBy("bucket").count().agg({"count": "max"}).first()[0])
-        return links(members, docs)
+        return links(members, docs, agreed)
 
     monkeypatch.setattr(near_duplicates, "_links", measured)
     found = by_id(near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), block=80))

@@ -4,8 +4,9 @@ Documents with equal shingle sets form a class, of which one member goes on.  Cl
 that agree in a band of their signatures share a bucket.  Within a bucket, signatures
 sort out the pairs that can't be similar enough, and the others are compared on their
 whole sets unless they are connected already.  Buckets over ``BLOCK`` members are dealt
-in blocks; what the blocks have not connected is then compared across them, two blocks
-at a time, so that no task lists the pairs of more than two blocks.
+in blocks.  What the blocks have not connected is then compared where it agrees in a second
+band as well, two blocks at a time, so that no task lists the pairs of more than two blocks.
+Of pairs at the threshold, one in about 13,000 agrees in a single band only.
 
 Similar sets are of similar size, so long documents have buckets of their own, by size;
 the longer they are, the fewer make a block, and its sets fit in memory all the same.
@@ -86,12 +87,13 @@ def sketch(rows: DataFrame) -> DataFrame:
                                 "digest binary, bands array<long>")
 
 
-def likely_pairs(bands: np.ndarray, band: int, visitor: np.ndarray, group: np.ndarray
-                 ) -> Iterator[np.ndarray]:
+def likely_pairs(bands: np.ndarray, band: int, visitor: np.ndarray, group: np.ndarray,
+                 agreed: int = 0) -> Iterator[np.ndarray]:
     """Pairs (row, row, equal minima) of a bucket's members that may be similar enough.
 
-    A pair that shares several bands is only given in the first.  Visitors are compared
-    with the other members alone; without visitors, all are compared.  Members of one
+    All members share ``band`` and ``agreed`` bands before it.  A pair that shares more is
+    only given where these are its first.  Visitors are compared with the other members
+    alone; without visitors, all are compared.  Members of one
     ``group`` are connected already and give no pair.
     """
     minima = bands.view(np.uint16)
@@ -100,7 +102,8 @@ def likely_pairs(bands: np.ndarray, band: int, visitor: np.ndarray, group: np.nd
         others = home if visitor.any() else np.arange(i + 1, len(bands))
         others = others[group[others] != group[i]]
         if band:
-            others = others[~(bands[others, :band] == bands[i, :band]).any(axis=1)]
+            before = np.count_nonzero(bands[others, :band] == bands[i, :band], axis=1)
+            others = others[before == agreed]
         equal = np.count_nonzero(minima[others] == minima[i], axis=1)
         likely = equal >= LEAST_EQUAL
         if likely.any():
@@ -120,7 +123,7 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
 
 
-def _links(members: DataFrame, docs: DataFrame) -> DataFrame:
+def _links(members: DataFrame, docs: DataFrame, agreed: int = 0) -> DataFrame:
     """Links that connect similar members of each bucket block (``id``, ``bucket``, ``band``,
     ``bands``, ``visitor``, ``group``)."""
     kind = docs.schema["id"].dataType.simpleString()
@@ -134,7 +137,7 @@ def _links(members: DataFrame, docs: DataFrame) -> DataFrame:
             visitor, group = table["visitor"].to_numpy(), table["group"].to_numpy()
             wanted = np.zeros(len(band), bool)
             for a, b in zip(bounds[:-1], bounds[1:]):
-                for i, j, _ in likely_pairs(bands[a:b], band[a], visitor[a:b], group[a:b]):
+                for i, j, _ in likely_pairs(bands[a:b], band[a], visitor[a:b], group[a:b], agreed):
                     wanted[a + i] = wanted[a + j] = True
             yield from table.filter(pa.array(wanted)).to_batches(max_chunksize=10_000)
 
@@ -145,7 +148,7 @@ def _links(members: DataFrame, docs: DataFrame) -> DataFrame:
             sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
             found = []
             for a, b in zip(bounds[:-1], bounds[1:]):
-                pairs = [*likely_pairs(bands[a:b], band[a], visitor[a:b], group[a:b])]
+                pairs = [*likely_pairs(bands[a:b], band[a], visitor[a:b], group[a:b], agreed)]
                 if not pairs:
                     continue
                 i, j, equal = np.concatenate(pairs, axis=1)
@@ -180,6 +183,35 @@ def _level(size: Column) -> Column:
     return F.greatest(F.ceil(F.log2(size / SHORT_SET)), F.lit(0)).cast("int")
 
 
+def _across_blocks(split: DataFrame, signatures_of: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of large buckets, dealt so that those of different groups meet.
+
+    Most members of a large bucket are in one group by now.  They are divided by every later
+    band.  Where different groups still agree, the members outside the largest group, in
+    blocks of their own, visit every block.
+    """
+    grouped = split.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
+    mixed = (grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+             .where("low != high"))
+    divided = (grouped.join(mixed, "bucket", "left_semi").join(signatures_of, "id")
+               .select("id", "room", "group", "bucket", F.col("band").alias("first"),
+                       F.posexplode("bands").alias("band", "value")).where("band > first")
+               .withColumn("bucket", F.xxhash64("bucket", "band", "value")).drop("first", "value"))
+    largest = (divided.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"), F.min("room").alias("least"))
+               .groupBy("bucket").agg(F.max_by("group", F.struct("n", "group")).alias("main"),
+                                      F.ceil((F.sum("n") - F.max("n")) / F.min("least")).alias("visits"),
+                                      F.ceil(F.sum("n") / F.min("least")).alias("parts"))
+               .where("visits > 0"))
+    dealt = stored(divided.join(largest, "bucket"), "divided-members")
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    home = (dealt.withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+            .withColumn("visit", every("visits")).withColumn("visitor", F.lit(False)))
+    visitors = (dealt.where(F.col("group") != F.col("main")).withColumn("part", every("parts"))
+                .withColumn("visit", F.pmod(F.xxhash64("id"), "visits")).withColumn("visitor", F.lit(True)))
+    met = home.unionByName(visitors).withColumn("bucket", F.xxhash64("bucket", "part", "visit"))
+    return met.join(signatures_of, "id")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     block: int = BLOCK) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least 75 % of their shingles.
@@ -208,28 +240,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     room = F.greatest(F.floor(block / F.pow(F.lit(2), "level")), F.lit(1))
     members = stored(shared.withColumn("room", room).withColumn("parts", F.ceil(F.col("run_rows") / F.col("room"))).withColumn(
         "part", F.pmod(F.xxhash64("id"), "parts")), "bucket-members")
-    signed = members.join(classes.select(F.col("class").alias("id"), "bands"), "id")
+    signatures_of = classes.select(F.col("class").alias("id"), "bands")
+    signed = members.join(signatures_of, "id")
     in_block = F.when(F.col("parts") == 1, F.col("bucket")).otherwise(F.xxhash64("bucket", "part"))
     alone = signed.withColumn("visitor", F.lit(False)).withColumn("group", F.col("id"))
     links = stored(_links(alone.withColumn("bucket", in_block), rows), "links")
     groups = connected_components(links)
-    split = signed.where("parts > 1")
-    if members.where("parts > 1").limit(1).count():
-        # Most members of a large bucket are in one group by now; the others, in blocks of
-        # their own, visit every block.
-        grouped = split.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
-        largest = (grouped.groupBy("bucket", "room", "group").agg(F.count(F.lit(1)).alias("n"))
-                   .groupBy("bucket").agg(F.max_by("group", F.struct("n", "group")).alias("main"),
-                                          F.ceil((F.sum("n") - F.max("n")) / F.min("room")).alias("visits"))
-                   .where("visits > 0"))
-        dealt = grouped.join(largest, "bucket")
-        every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-        home = dealt.withColumn("visit", every("visits")).withColumn("visitor", F.lit(False))
-        visitors = (dealt.where(F.col("group") != F.col("main"))
-                    .withColumn("visit", F.pmod(F.xxhash64("id"), "visits"))
-                    .withColumn("part", every("parts")).withColumn("visitor", F.lit(True)))
-        across = home.unionByName(visitors)
-        more = _links(across.withColumn("bucket", F.xxhash64("bucket", "part", "visit")), rows)
+    split = members.where("parts > 1")
+    if split.limit(1).count():
+        more = _links(_across_blocks(split, signatures_of, groups), rows, agreed=1)
         groups = connected_components(links.unionByName(more))
     joined = (sketches.join(classes.select("digest", "class"), "digest", "left")
               .join(groups.select(F.col("id").alias("class"), "component"), "class", "left"))
