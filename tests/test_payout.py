@@ -5,10 +5,14 @@ from __future__ import annotations
 import hashlib
 import os
 import zipfile
+from itertools import groupby
+
+from pyspark.sql import functions as F
 
 from visitpay import schema as S
-from visitpay.operators import lines
-from visitpay.plans import payout
+from visitpay.operators import lines, summary
+from visitpay.plans import jobs, payout
+from visitpay.sinks import statements
 from visitpay.sources.xlsx_reader import Workbook
 
 import golden
@@ -78,3 +82,18 @@ def test_strict_mode_rejects_unregistered(spark, scratch):
     assert doctors == ["Bruno Lima", "Ana Souza", "Davi Melo"]
     rejects = spark.read.parquet(scratch + "/out/rejects").collect()
     assert ("unregistered", 10) in {(r.reason, r.src_row) for r in rejects}
+
+
+def test_cells_are_those_that_workbooks_hold(spark, sf0001):
+    payable = jobs.payable_lines(spark, sf0001)
+    names = summary.doctor_totals(payable).withColumn("file_name", F.lit("x"))
+    rows = statements.statement_rows(summary.payment_summary(payable), summary.payable_detail_lines(payable), names)
+    written = set()
+    for doctor, own in groupby(sorted(map(tuple, rows.collect()), key=lambda r: r[:3]), key=lambda r: r[0]):
+        for sheet, number, values in statements.statement_cells_of(own):
+            for column, value in zip("ABCDEFGHIJ", values if sheet != "merge" else ()):
+                text = str(getattr(value, "value", value) if value is not None else None)
+                if text not in ("None", ""):
+                    written.add((doctor, sheet, f"{column}{number}", text))
+    found = [tuple(r) for r in payout.statement_cells(spark, sf0001).collect()]
+    assert len(found) == len(set(found)) and set(found) == written

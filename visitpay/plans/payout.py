@@ -183,15 +183,13 @@ def statement_workbooks(spark: SparkSession, data_dir: str, run_date=None,
     return rendered.select("doctor", "file_name", "summary_rows", "detail_rows", "amount_due")
 
 
-def statement_cells(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
+def statement_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty cell of every statement workbook."""
     payable = _write(_payable(spark, data_dir),
                      join_path(job_output(spark, "statement-cells"), "payable"))
-    totals = statement_names(summary.doctor_totals(payable), run_date)
-    rows = statements.statement_rows(summary.payment_summary(payable),
-                                     summary.payable_detail_lines(payable),
-                                     totals.select("doctor", "file_name", "amount_due"))
-    return statements.statement_cells(rows)
+    rows = _write(summary.summary_with_total(summary.payment_summary(payable), summary.doctor_totals(payable)),
+                  join_path(job_output(spark, "statement-cells"), "summary"))
+    return statements.statement_cells(rows, summary.payable_detail_lines(payable))
 
 
 def reissue_doctor_statement(spark: SparkSession, data_dir: str, doctor: str | None = None,
