@@ -9,8 +9,10 @@ from decimal import Decimal
 import pytest
 
 from visitpay import schema as S
+from visitpay.sinks import statements
 from visitpay.sinks.statements import render_row, statement_cells_of
 from visitpay.sinks.xlsx_writer import SheetSpec, WorkbookWriter
+from visitpay.sources.archives import statement_figures
 from visitpay.sources.xlsx_reader import DamagedWorkbook, Workbook, read_sheet_table
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" ' \
@@ -145,6 +147,21 @@ def test_round_trip_statement():
     assert "V1_x0001_" in sheet2
 
 
+def test_rows_beyond_a_sheet_continue_on_the_next(monkeypatch):
+    monkeypatch.setattr(statements, "MAX_ROWS", 4)
+    own = {"doctor": "Ana", "site": "Sul", "fee": "1.00", "quantity": 1, "total": "1.00", "src_row": 7}
+    rows = [render_row(0, doctor="Ana", amount_due="3.00"), *(render_row(1, n, **own) for n in range(3)),
+            *(render_row(2, n, **own) for n in range(4))]
+    content = _render(rows)
+    wb = Workbook(content)
+    sheets = {name: dict(wb.rows(name)) for name in wb.sheet_names}
+    assert {name: len(cells) for name, cells in sheets.items()} == {
+        "Pagar": 3, "Pagar (2)": 3, S.DETAIL_SHEET: 4, f"{S.DETAIL_SHEET} (2)": 2}
+    assert sheets["Pagar (2)"][2][0] == "Ana" and sheets["Pagar (2)"][3] == {6: "Total a pagar:", 7: "3"}
+    assert statement_figures(content) == {"doctor": "Ana", "statement_total": "3", "summary_total": "3",
+                                          "detail_lines": 4}
+
+
 def test_character_escapes_round_trip():
     # Invented cell texts: a control character, a carriage return and literal escape text.
     texts = ["a\x01b", "line\r\nnext", "_x0041_ stays", "<&>", " padded "]

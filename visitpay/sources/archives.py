@@ -78,11 +78,12 @@ def statement_figures(content: bytes) -> dict:
     book = Workbook(content)
     total, sums, lines, doctor = None, Decimal(0), 0, None
     at = S.SUMMARY_HEADERS.index("Total")
-    for number, cells in book.rows(S.SUMMARY_SHEET):
-        if cells.get(at - 1) == S.TOTAL_LABEL:
-            total = cells.get(at)
-        elif number > 1:
-            sums += Decimal(cells.get(at) or 0)
+    for sheet in (s for s in book.sheet_names if s.startswith(S.SUMMARY_SHEET)):
+        for number, cells in book.rows(sheet):
+            if cells.get(at - 1) == S.TOTAL_LABEL:
+                total = cells.get(at)
+            elif number > 1:
+                sums += Decimal(cells.get(at) or 0)
     for sheet in (s for s in book.sheet_names if s.startswith(S.DETAIL_SHEET)):
         for number, cells in book.rows(sheet):
             if number > 1:
