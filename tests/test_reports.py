@@ -11,6 +11,7 @@ import pytest
 
 from visitpay import schema as S
 from visitpay.plans import jobs, payout
+from visitpay.sinks import files
 
 import golden
 
@@ -165,3 +166,14 @@ def test_file_bytes_are_those_of_the_latest_run(spark, folder, scratch):
         with open(r.path.removeprefix("file:"), "rb") as file:
             data = file.read()
         assert r.bytes == len(data) and hashlib.sha256(r.content).digest() == hashlib.sha256(data).digest()
+
+
+def test_large_files_are_listed_in_pieces(spark, folder, scratch, monkeypatch):
+    monkeypatch.setattr(files, "PIECE_BYTES", 1000)
+    rows = payout.archive_file_bytes(spark, folder, "2023-06-10", out_dir=scratch).collect()
+    assert max(len(r.content) for r in rows) == 1000
+    for path in {r.path for r in rows}:
+        pieces = sorted((r for r in rows if r.path == path), key=lambda r: r.start)
+        with open(path.removeprefix("file:"), "rb") as file:
+            assert b"".join(r.content for r in pieces) == file.read()
+        assert [r.start for r in pieces] == list(range(0, pieces[0].bytes, 1000))

@@ -19,7 +19,7 @@ from visitpay.functions.text import statement_name
 from visitpay.operators import lines, registry, summary
 from visitpay.session import job_output, join_path
 from visitpay.sinks import archives, statements
-from visitpay.sinks.files import staging_folder
+from visitpay.sinks.files import file_pieces, staging_folder
 from visitpay.sources import tables
 
 
@@ -223,17 +223,13 @@ def archive_file_bytes(spark: SparkSession, data_dir: str, run_date=None, n_bund
                        out_dir: str | None = None) -> DataFrame:
     """The bytes of every statement workbook and archive file that this payout wrote.
 
-    Files that earlier runs left in ``out_dir`` are not listed.
+    A file is listed in pieces (``start``, ``content``), since an archive can be larger than
+    a row.  Files that earlier runs left in ``out_dir`` are not listed.
     """
     result = run_payout(_payable(spark, data_dir), run_date, n_bundles, out_dir)
 
-    def contents(kind: str, folder: str, names: DataFrame) -> DataFrame:
-        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                 .load(join_path(result.out_dir, folder))
-                 .withColumn("name", F.element_at(F.split("path", "/"), -1)))
-        return files.join(names, "name", "left_semi").select(
-            F.lit(kind).alias("kind"), "name", "path", F.col("length").alias("bytes"), "content")
+    def written(kind: str, files: DataFrame, name: str) -> DataFrame:
+        return files.select(F.lit(kind).alias("kind"), F.col(name).alias("name"), "path", "bytes")
 
-    return contents("statement", "statements", result.statements.select(F.col("file_name").alias("name"))) \
-        .unionByName(contents("archive", "archives",
-                              result.archives.select(F.col("archive_name").alias("name"))))
+    return file_pieces(written("statement", result.statements, "file_name")
+                       .unionByName(written("archive", result.archives, "archive_name")))

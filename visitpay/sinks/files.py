@@ -9,12 +9,17 @@ task replaces the earlier attempt's result with identical bytes.
 from __future__ import annotations
 
 import os
+import typing
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from visitpay.session import job_output, local_path
 
@@ -133,6 +138,45 @@ class AtomicFile:
         return False
 
 
+# Size of the pieces in which file contents are listed.
+PIECE_BYTES = 1 << 18
+
+
+def file_pieces(files: DataFrame) -> DataFrame:
+    """Contents of the files named by ``path`` and ``bytes``, in pieces that begin at ``start``.
+
+    Every piece is read from its own place, so that a file of any size is listed by many
+    tasks and none holds it whole.  An empty file has one empty piece.
+    """
+    layout = T.StructType([*files.schema, T.StructField("start", T.LongType()),
+                           T.StructField("content", T.BinaryType())])
+    piece = PIECE_BYTES
+
+    def read(batches: typing.Iterator[pa.RecordBatch]) -> typing.Iterator[pa.RecordBatch]:
+        schema = to_arrow_schema(layout)
+        for batch in batches:
+            found, size = [], 0
+            for row in batch.to_pylist():
+                fs, path = filesystem(row["path"])
+                with fs.open_input_file(path) as file:
+                    file.seek(row["start"])
+                    row["content"] = file.read(min(piece, row["bytes"] - row["start"]))
+                found.append(row)
+                size += len(row["content"])
+                if size >= piece:
+                    yield pa.RecordBatch.from_pylist(found, schema=schema)
+                    found, size = [], 0
+            yield pa.RecordBatch.from_pylist(found, schema=schema)
+
+    starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0).cast("long")),
+                        F.lit(piece).cast("long"))
+    # With a stated number, Spark doesn't merge partitions that are few bytes but much to read.
+    parts = max(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                files.sparkSession.sparkContext.defaultParallelism)
+    return (files.withColumn("start", F.explode(starts)).repartition(parts, "path", "start")
+            .mapInArrow(read, layout))
+
+
 def open_input(folder: str, name: str):
     """Open the stored bytes of file ``name`` in ``folder``; the name may hold any character."""
     fs, path = filesystem(folder)
