@@ -186,3 +186,19 @@ def test_impossible_date_keeps_its_stored_text():
     wb = Workbook(_book({S.VISIT_SHEET: body}, SHARED))
     (_, cells), = list(read_sheet_table(wb, S.VISIT_SHEET, S.VISIT_HEADERS)[1])
     assert cells["performed_on"] == "99999999" and cells["doctor"] == "Ana Souza"
+
+
+def test_chosen_cells_and_row_counts_agree_with_rows():
+    body = "".join(f'<row r="{i}"><c r="A{i}" t="s"><v>{i % 2}</v></c><c r="B{i}" s="1"><v>{40000 + i}</v></c>'
+                   f'<c r="C{i}" t="inlineStr"><is><r><t>a_x0041_</t></r><r><t>&lt;/row&gt;{i}</t></r></is></c>'
+                   '<c><v>1.50</v></c></row><row/>' for i in range(1, 6000))
+    book = Workbook(_book({"x": body}, shared=["zero", "one"]))
+    rows = list(book.rows("x"))
+    for chosen in ({0}, {1, 3}, {2}, {0, 1, 2, 3}):
+        assert list(book.chosen_cells("x", chosen)) == [
+            (n, {c: v for c, v in cells.items() if c in chosen}) for n, cells in rows]
+    assert book.count_rows("x") == len(rows) == 5999
+    damaged = Workbook(_book({"x": '<row r="1"><c><v>1</v></row>'}))
+    for read in (lambda: damaged.count_rows("x"), lambda: list(damaged.chosen_cells("x", {0}))):
+        with pytest.raises(DamagedWorkbook):
+            read()

@@ -6,6 +6,7 @@ from its own place in the file, so that one large archive is checked by many tas
 
 from __future__ import annotations
 
+import itertools
 import re
 import struct
 import typing
@@ -79,16 +80,19 @@ def statement_figures(content: bytes) -> dict:
     total, sums, lines, doctor = None, Decimal(0), 0, None
     at = S.SUMMARY_HEADERS.index("Total")
     for sheet in (s for s in book.sheet_names if s.startswith(S.SUMMARY_SHEET)):
-        for number, cells in book.rows(sheet):
+        for number, cells in book.chosen_cells(sheet, {at - 1, at}):
             if cells.get(at - 1) == S.TOTAL_LABEL:
                 total = cells.get(at)
             elif number > 1:
                 sums += Decimal(cells.get(at) or 0)
+    name = S.DETAIL_HEADERS.index("Medico")
     for sheet in (s for s in book.sheet_names if s.startswith(S.DETAIL_SHEET)):
-        for number, cells in book.rows(sheet):
-            if number > 1:
-                lines += 1
-                doctor = cells.get(S.DETAIL_HEADERS.index("Medico")) if doctor is None else doctor
+        lines += book.count_rows(sheet)
+        for number, cells in itertools.islice(book.rows(sheet), 2):
+            if number == 1:
+                lines -= 1
+            elif doctor is None:
+                doctor = cells.get(name)
     return {"doctor": doctor, "statement_total": total, "summary_total": str(sums), "detail_lines": lines}
 
 
