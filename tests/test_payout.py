@@ -97,3 +97,10 @@ def test_cells_are_those_that_workbooks_hold(spark, sf0001):
                     written.add((doctor, sheet, f"{column}{number}", text))
     found = [tuple(r) for r in payout.statement_cells(spark, sf0001).collect()]
     assert len(found) == len(set(found)) and set(found) == written
+
+
+def test_workbooks_are_not_compressed_twice(spark, scratch):
+    payout.run_payout(_payable(spark), "2023-04-10", 1, scratch + "/out")
+    with zipfile.ZipFile(f"{scratch}/out/archives/{S.ARCHIVE_NAME}") as archive:
+        workbooks = [m for m in archive.infolist() if m.filename.endswith(".xlsx")]
+    assert workbooks and all(m.compress_type == zipfile.ZIP_STORED for m in workbooks)
