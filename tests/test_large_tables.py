@@ -43,3 +43,9 @@ def test_copies_are_dropped_without_a_table_of_distinct_lines(large):
     found = lines.distinct_lines(visits(large))
     assert "HashAggregate" not in plan(found)
     assert sorted((r.src_row, r.visit_desc or "") for r in found.collect()) == [(1, ""), (1, "V1"), (2, "V1")]
+
+
+def test_monthly_payments_hold_no_table_of_distinct_lines(large):
+    paid = timeline.monthly_payments(visits(large), updates(large))
+    assert "HashAggregate" not in plan(paid)
+    assert sorted((r.src_row, r.visit_desc or "") for r in paid.collect()) == [(1, ""), (1, "V1")]
