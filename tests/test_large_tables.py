@@ -49,3 +49,9 @@ def test_monthly_payments_hold_no_table_of_distinct_lines(large):
     paid = timeline.monthly_payments(visits(large), updates(large))
     assert "HashAggregate" not in plan(paid)
     assert sorted((r.src_row, r.visit_desc or "") for r in paid.collect()) == [(1, ""), (1, "V1")]
+
+
+def test_positions_of_lines_are_not_copied_to_every_task(spark):
+    orphans = flags.orphan_updates(visits(spark), updates(spark))
+    assert "Broadcast" not in plan(orphans)
+    assert [r.update_id for r in orphans.collect()] == [2]
