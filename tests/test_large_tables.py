@@ -55,3 +55,10 @@ def test_positions_of_lines_are_not_copied_to_every_task(spark):
     orphans = flags.orphan_updates(visits(spark), updates(spark))
     assert "Broadcast" not in plan(orphans)
     assert [r.update_id for r in orphans.collect()] == [2]
+
+
+def test_marks_are_looked_up_the_same_way_at_any_size(spark):
+    raw = visits(spark)
+    marked = flags.merge_sent_marks(raw, flags.mark_paid_lines_sent(lines.type_visit_lines(raw)))
+    assert "Broadcast" not in plan(marked)
+    assert [r.sent for r in marked.collect()] == ["SIM"] * 5
