@@ -62,3 +62,9 @@ def test_marks_are_looked_up_the_same_way_at_any_size(spark):
     marked = flags.merge_sent_marks(raw, flags.mark_paid_lines_sent(lines.type_visit_lines(raw)))
     assert "Broadcast" not in plan(marked)
     assert [r.sent for r in marked.collect()] == ["SIM"] * 5
+
+
+def test_a_line_is_shuffled_once_for_both_lists(spark):
+    blocks = summary.summary_blocks(lines.type_visit_lines(visits(spark)).where("src_row = 1"))
+    assert "listagg" not in plan(blocks)
+    assert [(r._q, r._v, r._p) for r in blocks.collect()] == [(2, ", V1", "P1, P1")]
