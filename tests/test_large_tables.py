@@ -68,3 +68,16 @@ def test_a_line_is_shuffled_once_for_both_lists(spark):
     blocks = summary.summary_blocks(lines.type_visit_lines(visits(spark)).where("src_row = 1"))
     assert "listagg" not in plan(blocks)
     assert [(r._q, r._v, r._p) for r in blocks.collect()] == [(2, ", V1", "P1, P1")]
+
+
+def test_statement_cells_shuffle_no_lists(large, capsys):
+    payable = lines.filter_payable(lines.type_visit_lines(visits(large)))
+    rows = summary.summary_with_total(summary.payment_summary(payable), summary.doctor_totals(payable))
+    rows = large.createDataFrame(rows.collect(), rows.schema)
+    cells = statements.statement_cells(rows, summary.payable_detail_lines(payable))
+    cells.explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert exchanges and not [e for e in exchanges if "visits#" in e]
+    found = {(r.sheet, r.cell): r.value for r in cells.collect()}
+    assert found[S.SUMMARY_SHEET, "A2"] == "Ana" and found[S.SUMMARY_SHEET, "I2"] == ", V1"
+    assert found[S.SUMMARY_SHEET, "G3"] == S.TOTAL_LABEL and (S.SUMMARY_SHEET, "A3") not in found
