@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from visitpay import schema as S
-from visitpay.sinks import statements
+from visitpay.sinks import statements, xlsx_writer
 from visitpay.sinks.statements import render_row, statement_cells_of
 from visitpay.sinks.xlsx_writer import SheetSpec, WorkbookWriter
 from visitpay.sources.archives import statement_figures
@@ -202,3 +202,13 @@ def test_chosen_cells_and_row_counts_agree_with_rows():
     for read in (lambda: damaged.count_rows("x"), lambda: list(damaged.chosen_cells("x", {0}))):
         with pytest.raises(DamagedWorkbook):
             read()
+
+
+def test_kept_texts_stay_few_and_right(monkeypatch):
+    monkeypatch.setattr(xlsx_writer, "_MAX_KEPT", 3)
+    texts = ["Ana", "Rui & Eva", " Ana", "Ana", "E1", "E2", "Rui & Eva", "V" * 100]
+    cells = [xlsx_writer.cell_xml("A1", text) for text in texts]
+    assert cells[0] == cells[3] == '<c r="A1" t="inlineStr"><is><t>Ana</t></is></c>'
+    assert cells[1] == cells[6] == '<c r="A1" t="inlineStr"><is><t>Rui &amp; Eva</t></is></c>'
+    assert cells[2] == '<c r="A1" t="inlineStr"><is><t xml:space="preserve"> Ana</t></is></c>'
+    assert len(xlsx_writer._kept) <= 3 and "V" * 100 not in xlsx_writer._kept
