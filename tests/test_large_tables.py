@@ -81,3 +81,15 @@ def test_statement_cells_shuffle_no_lists(large, capsys):
     found = {(r.sheet, r.cell): r.value for r in cells.collect()}
     assert found[S.SUMMARY_SHEET, "A2"] == "Ana" and found[S.SUMMARY_SHEET, "I2"] == ", V1"
     assert found[S.SUMMARY_SHEET, "G3"] == S.TOTAL_LABEL and (S.SUMMARY_SHEET, "A3") not in found
+
+
+def test_more_lines_are_dealt_to_more_tasks(spark, monkeypatch):
+    raw = spark.range(40, numPartitions=2).selectExpr("'f.xlsx' src_file", "id src_row")
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(lines, "LINES_PER_TASK", 2)
+    assert lines.deal_by_position(raw).rdd.getNumPartitions() == 21 > usual
+    assert lines.deal_by_position(raw).count() == 40
+
+
+def test_lines_are_compared_with_the_one_before_once(spark):
+    assert "WindowGroupLimit" not in plan(lines.distinct_lines(visits(spark)))

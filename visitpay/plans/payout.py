@@ -200,14 +200,14 @@ def reissue_doctor_statement(spark: SparkSession, data_dir: str, doctor: str | N
     never read past the row-group statistics.
     """
     raw = tables.read_visits(spark, data_dir)
+    out = job_output(spark, "reissue", out_dir)
     if doctor is None:
-        first = summary.doctor_totals(_payable(spark, data_dir)) \
-            .where(F.col("statement_order") == 1).select("doctor")
+        first = _write(summary.doctor_totals(_payable(spark, data_dir))
+                       .where(F.col("statement_order") == 1).select("doctor"), join_path(out, "first_doctor"))
         raw = raw.join(first, "doctor", "left_semi")
     else:
         raw = raw.where(F.col("doctor") == F.lit(doctor))
     payable = lines.filter_payable(lines.type_visit_lines(raw))
-    out = job_output(spark, "reissue", out_dir)
     stored = _write(payable, join_path(out, "payable"))
     totals = statement_names(summary.doctor_totals(stored), run_date)
     ps = summary.payment_summary(stored)
